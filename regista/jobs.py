@@ -385,3 +385,125 @@ def attribute_change_counts(spark: SparkSession, base: str) -> DataFrame:
     return grid.join(F.broadcast(counts), ["period", "attribute"], "left").select(
         "period", "attribute", F.coalesce(F.col("n_changed"), F.lit(0)).cast("long").alias("n_changed")
     )
+
+
+# --- the monthly load against a store --------------------------------------------------------------
+
+def _new_store(spark: SparkSession, name: str):
+    from regista.session import fresh_dir
+    from regista.sinks.store import HistoryStore
+    return HistoryStore(spark, fresh_dir(spark, name))
+
+
+def _run_load(spark: SparkSession, base: str, **kwargs):
+    from regista.plans.monthly import run_monthly_load
+    store = _new_store(spark, "register-store")
+    result = run_monthly_load(store, load.RegisterInputs.read(spark, base), **kwargs)
+    return store, result
+
+
+def monthly_registry_load(spark: SparkSession, base: str) -> DataFrame:
+    """Run the monthly load into a new store seeded with the stored history; read the history back."""
+    store, _ = _run_load(spark, base)
+    return store.read()
+
+
+def run_audit_log(spark: SparkSession, base: str) -> DataFrame:
+    store, _ = _run_load(spark, base)
+    return store.audit().filter(F.col("step_name") != "import").select("period", "step_num", "step_name", "status", "n_rows")
+
+
+def quality_record(spark: SparkSession, base: str) -> DataFrame:
+    store, _ = _run_load(spark, base)
+    return store.read_committed("quality").select("period", "null_share", "invalid_key_rate", "unmapped")
+
+
+def _lazy_counts(spark: SparkSession, base: str):
+    from regista.plans.metrics import period_counts
+    inputs = load.RegisterInputs.read(spark, base)
+    plan = load.plan_load(inputs.lines, load.last_loaded(inputs.runs))
+    scanned = snapshots.snapshot_scan(inputs.lines).filter(F.col("period").isin(plan.periods))
+    cleaned = clean.clean_snapshot(scanned)
+    incoming = records.snapshot_dedupe(records.conform_schema(encode.encode_labels(clean.valid_key_filter(cleaned), inputs.lookups)))
+    classified = versions.classify_periods(incoming, inputs.history)
+    run_id = load.run_id_column(plan.run_ids(load.DEFAULT_RUN_BASE + 1))
+    vers = versions.versions_from_classified(classified, run_id)
+    return inputs, period_counts(cleaned, classified, vers)
+
+
+def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    _, counts = _lazy_counts(spark, base)
+    return counts.select(
+        "period", F.col("raw").alias("read"), F.col("raw").alias("cleaned"), "valid",
+        F.col("valid").alias("encoded"), (F.col("new") + F.col("changed")).alias("to_write"),
+        F.col("new").alias("inserted"), F.col("changed").alias("updated"),
+    )
+
+
+def change_counts_by_period(spark: SparkSession, base: str) -> DataFrame:
+    from pyspark.sql import Window
+    inputs, counts = _lazy_counts(spark, base)
+    h = inputs.history
+    stats = h.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(versions.is_open()).alias("open_rows"),
+        F.count_distinct(F.when(versions.is_open(), F.col("nu_cuit"))).alias("open_keys"),
+    ).first()
+    upto = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    new_before = F.coalesce(F.sum("new").over(before), F.lit(0))
+    return counts.select(
+        "period", "raw", "valid", "new", "changed", "same",
+        (F.lit(stats["open_keys"]) + new_before - F.col("changed") - F.col("same")).cast("long").alias("absent"),
+        (F.lit(stats["rows"]) + F.sum(F.col("new") + F.col("changed")).over(upto)).cast("long").alias("history_rows"),
+        (F.lit(stats["open_rows"]) + F.sum(F.col("new") + F.col("changed") - F.col("closed_rows")).over(upto)).cast("long").alias("open_rows"),
+    )
+
+
+def apply_one_snapshot(spark: SparkSession, base: str, period: int = DEFAULT_PERIOD) -> DataFrame:
+    """Apply one period to a new store seeded with the stored history; no rows when refused."""
+    store, result = _run_load(spark, base, only_period=period)
+    if not result.periods:
+        return spark.createDataFrame([], store.read().schema)
+    return store.read()
+
+
+def staging_overwrite(spark: SparkSession, base: str, period: int = DEFAULT_PERIOD) -> DataFrame:
+    store, _ = _run_load(spark, base, only_period=period)
+    return store.read_staging()
+
+
+def history_append(spark: SparkSession, base: str, period: int = DEFAULT_PERIOD, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
+    """Append a period's new-company versions to a history table and read it back."""
+    from regista.session import fresh_dir
+    from regista.sinks.tables import append_by_name
+    history = _history(spark, base)
+    target = fresh_dir(spark, "history-table")
+    history.write.parquet(target)
+    classified = versions.classify_period(_deduped(spark, base, period), history)
+    new = versions.stamp_versions(
+        classified.filter(F.col("kind") == "new"), classified.filter(F.lit(False)), period, run_id
+    ).drop("kind")
+    append_by_name(new, target)
+    return spark.read.parquet(target)
+
+
+def initial_history_load(spark: SparkSession, base: str) -> DataFrame:
+    """Bootstrap a new store from the earliest snapshot with the first-load rules; read it back."""
+    store = _new_store(spark, "register-store")
+    rows = initial_history_load_records(spark, base)
+    first = _landed_periods(spark, base).agg(F.min("period")).first()[0]
+    store.import_history(rows, first)
+    return store.read()
+
+
+def history_rebuild_check(spark: SparkSession, base: str) -> DataFrame:
+    """Compare the one-pass history with period-by-period application, as multisets of rows."""
+    from regista.plans.rebuild import compare_histories, stepwise_history
+    inputs = load.RegisterInputs.read(spark, base)
+    plan = load.plan_load(inputs.lines, load.last_loaded(inputs.runs))
+    incoming = load.incoming_records(inputs.lines, inputs.lookups, plan.periods)
+    run_ids = plan.run_ids(load.DEFAULT_RUN_BASE + 1)
+    single = versions.apply_periods(incoming, inputs.history, load.run_id_column(run_ids))
+    stepwise = stepwise_history(incoming, inputs.history, plan.periods, run_ids)
+    return compare_histories(stepwise, single)
