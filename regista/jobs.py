@@ -507,3 +507,25 @@ def history_rebuild_check(spark: SparkSession, base: str) -> DataFrame:
     single = versions.apply_periods(incoming, inputs.history, load.run_id_column(run_ids))
     stepwise = stepwise_history(incoming, inputs.history, plan.periods, run_ids)
     return compare_histories(stepwise, single)
+
+
+# --- portal and archives -----------------------------------------------------------------------------
+
+def archive_links(spark: SparkSession, base: str) -> DataFrame:
+    from regista.sources.archives import archive_links as links
+    return links(read_table(spark, base, "portal_pages")).drop("pos")
+
+
+def archive_select(spark: SparkSession, base: str, last_period: int = 201912) -> DataFrame:
+    from regista.sources.archives import archive_select as select
+    return select(read_table(spark, base, "portal_pages"), last_period)
+
+
+def zip_snapshot_scan(spark: SparkSession, base: str, next_period: int = 202111) -> DataFrame:
+    from regista.sources.archives import zip_snapshot_scan as scan
+    return scan(read_table(spark, base, "portal_archives"), next_period)
+
+
+def archive_acquisition(spark: SparkSession, base: str, last_period: int = 202110) -> DataFrame:
+    from regista.sources.archives import archive_acquisition as acquire
+    return acquire(read_table(spark, base, "portal_pages"), read_table(spark, base, "portal_archives"), last_period)

@@ -14,6 +14,7 @@ import datetime as _dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,10 +72,11 @@ def run_monthly_load(
         store.import_history(inputs.history, last_loaded(inputs.runs, feed) or 0)
     unfinished = store.unfinished_periods()
     last = store.last_commit()
-    plan = plan_load(inputs.lines, last.period or None)
     if only_period is not None:
         plan = single_period_plan(inputs.lines, only_period, last.period or None)
-    first_id = max(next_run_id(inputs.runs), next_run_id(store.runs()), max(c.run_id for c in store.commits()) + 1)
+    else:
+        plan = plan_load(inputs.lines, last.period or None)
+    first_id = max(next_run_id(inputs.runs), next_run_id(store.runs()), store.max_written_run() + 1)
     run_ids = plan.run_ids(first_id)
     result = LoadResult(plan.periods, plan.rejected, unfinished, run_ids)
     run_ts = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -83,15 +85,12 @@ def run_monthly_load(
         history = store.read()
         tag = f"{first_id}"
         scanned = snapshot_scan(inputs.lines).filter(F.col("period").isin(plan.periods))
-        cleaned = store.materialize(
-            cleaned_with_raw_key(scanned),
-            f"cleaned-{tag}",
-        )
+        cleaned = cleaned_with_raw_key(scanned).persist(StorageLevel.MEMORY_AND_DISK)
         valid = valid_key_filter(cleaned.drop("raw_cuit"))
         encoded = encode_labels(valid, inputs.lookups)
         incoming = snapshot_dedupe(conform_schema(encoded))
         run_id = run_id_column(run_ids)
-        classified = store.materialize(classify_periods(incoming, history), f"classified-{tag}")
+        classified = classify_periods(incoming, history).persist(StorageLevel.MEMORY_AND_DISK)
         versions = store.materialize(versions_from_classified(classified, run_id), f"versions-{tag}")
         first_change = versions.filter(F.col("first_version") & (F.col("kind") == "changed")).select(
             KEY, F.col(PERIOD).alias("__first_change")
@@ -126,6 +125,8 @@ def run_monthly_load(
             if on_period_written is not None:
                 on_period_written(last_p)
             store.append_audit([row for p in plan.periods for row in audit_rows(p, run_ids[p], counts[p])])
+        cleaned.unpersist()
+        classified.unpersist()
 
     if plan.rejected is not None:
         store.append_audit([(first_id + len(plan.periods), plan.rejected, 1, "read", "ERROR", None)])

@@ -49,6 +49,7 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits: list[Commit] | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -71,14 +72,18 @@ class HistoryStore:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         data = [tuple(r) + (now,) for r in rows]
         self.spark.createDataFrame(data, AUDIT_DDL).coalesce(1).write.mode("append").parquet(self.path("audit"))
+        self._commits = None
 
     def commits(self) -> list[Commit]:
         """Committed periods, oldest first: one (period, run) per period (control data only)."""
+        if self._commits is not None:
+            return self._commits
         rows = (
             self.audit().filter(F.col("step_name").isin(*COMMIT_STEPS) & (F.col("status") == "OK"))
             .select("period", "run_id").distinct().collect()
         )
-        return sorted(Commit(r["period"], r["run_id"]) for r in rows)
+        self._commits = sorted(Commit(r["period"], r["run_id"]) for r in rows)
+        return self._commits
 
     def last_commit(self) -> Commit | None:
         commits = self.commits()
@@ -94,6 +99,13 @@ class HistoryStore:
             written = written.filter(F.col("load") > last.period)
         return sorted(r["load"] for r in written.collect())
 
+    def max_written_run(self) -> int:
+        """The highest run id any write used, committed or not, so new runs never reuse one."""
+        if not self._exists("history"):
+            return 0
+        row = self.spark.read.parquet(self.path("history")).agg(F.max("run").alias("m")).first()
+        return row["m"] or 0
+
     # --- history -----------------------------------------------------------------------------
 
     def write_history_part(self, closed: DataFrame | None, opened: DataFrame | None, period: int, run_id: int) -> None:
