@@ -19,8 +19,12 @@ def parse_date_prefix(c: Column) -> Column:
     is ignored.
     """
     prefix = F.substring(c, 1, 10)
-    parsed = F.try_to_date(prefix, "yyyy-M-d")
-    return F.when(prefix.rlike(DATE_SHAPE) & (parsed >= F.lit(EARLIEST_DATE)), parsed)
+    parts = F.split(prefix, "-")
+    year, month, day = (F.get(parts, i).try_cast("int") for i in range(3))
+    shaped = prefix.rlike(DATE_SHAPE) & month.between(1, 12) & (day >= 1)
+    first = F.make_date(F.when(shaped, year), F.when(shaped, month), F.lit(1))
+    parsed = F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1))
+    return F.when(parsed >= F.lit(EARLIEST_DATE), parsed)
 
 
 def null_future_dates(d: Column, period: Column, cutoff: str = "month_end") -> Column:

@@ -10,7 +10,7 @@ from regista.functions.text import WHITESPACE_CLASS
 # A decimal number with optional sign, fraction and exponent, surrounded by optional blanks.
 NUMBER_PATTERN = (
     "^" + WHITESPACE_CLASS + r"*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    + r"[\s\x1c-\x1f]*$"
+    + WHITESPACE_CLASS + "*$"
 )
 
 
@@ -23,4 +23,7 @@ def coerce_number(c: Column) -> Column:
     """
     stripped = F.regexp_replace(c, "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
     as_decimal = stripped.try_cast("decimal(38,18)")
-    return F.when(c.rlike(NUMBER_PATTERN), F.round(as_decimal).try_cast("long"))
+    return (
+        F.when(c.rlike("^[0-9]{1,18}$"), c.cast("long"))
+        .when(c.rlike(NUMBER_PATTERN), F.round(as_decimal).try_cast("long"))
+    )

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from regista.layout import OVERLONG_LIMIT
 
-# Unicode white space (Java's White_Space property under (?U)) plus the information separators
-# U+001C to U+001F, which Python's str.split also treats as blanks.
-WHITESPACE_CLASS = r"(?U)[\s\x1c-\x1f]"
+# Unicode white space (the White_Space property) plus the information separators U+001C to
+# U+001F, which Python's str.split also treats as blanks, spelled out as one character class.
+WHITESPACE_CLASS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# The same characters, listed, for a character-by-character mapping to a plain blank.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_text(c: Column) -> Column:
@@ -18,7 +24,9 @@ def normalize_text(c: Column) -> Column:
     Accents, punctuation and the Unicode form are kept; null stays null and an all-blank value
     becomes the empty string. Idempotent.
     """
-    return F.trim(F.regexp_replace(F.lower(c), WHITESPACE_CLASS + "+", " "))
+    blanks = F.translate(F.lower(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    collapsed = F.when(blanks.contains("  "), F.regexp_replace(blanks, " {2,}", " ")).otherwise(blanks)
+    return F.trim(collapsed)
 
 
 def null_overlong(c: Column, limit: int = OVERLONG_LIMIT) -> Column:

@@ -2,8 +2,12 @@
 
 Landed lines arrive as one row per line of a monthly CSV file (``source_file``, ``line_no``,
 ``landed_at``, the 22 raw fields and ``extra_field``). The per-file facts are a map-side
-combined aggregate, so no line is shuffled to learn about its file, and the header line is
-removed with an anti join against the small table of header lines.
+combined hash aggregate, so no line is shuffled or sorted to learn about its file; each file's
+first line is then found by probing the lines against the broadcast per-file table, and the
+header line is removed with an anti join against the small table of header lines.
+
+The per-file tables hold one row per landed file (a name and a few numbers), so their size
+follows the number of files, not the number of lines.
 """
 
 from __future__ import annotations
@@ -33,13 +37,16 @@ def landed_files(lines: DataFrame) -> DataFrame:
     n_overflow. Reads only the columns it needs; one partial aggregation per file.
     """
     overflow = F.col(EXTRA_FIELD).isNotNull() & (F.col(EXTRA_FIELD) != F.lit(""))
-    files = lines.groupBy("source_file").agg(
+    counts = lines.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.min("line_no").alias("first_line"),
-        F.min_by("cuit", "line_no").alias("first_raw"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(overflow).alias("n_overflow"),
     )
+    firsts = lines.select("source_file", F.col("line_no").alias("first_line"), F.col("cuit").alias("first_raw")).join(
+        F.broadcast(counts.select("source_file", "first_line")), ["source_file", "first_line"]
+    ).dropDuplicates(["source_file"])
+    files = counts.join(firsts, ["source_file", "first_line"], "left")
     first_field = strip_header_marks(F.col("first_raw"))
     return files.select(
         "source_file",
@@ -61,6 +68,16 @@ def header_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before per-row cleaning.
+
+    Large inputs already come in many splits and are returned as they are; a small input read
+    from one or two files would otherwise be cleaned by one or two tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def na_to_null(c: Column) -> Column:
     """Null a field equal, without trimming, to an NA token."""
     return F.when(~c.isin(NA_TOKENS), c)
@@ -73,7 +90,7 @@ def snapshot_scan(lines: DataFrame) -> DataFrame:
     Columns: period, source_file, line_no, the 22 raw fields, extra_field. Lines of files
     without a period in their name are left out; repeated lines stay.
     """
-    body = lines.join(F.broadcast(header_lines(lines)), ["source_file", "line_no"], "left_anti")
+    body = spread(lines).join(F.broadcast(header_lines(lines)), ["source_file", "line_no"], "left_anti")
     period = period_from_name(F.col("source_file"))
     return body.filter(period.isNotNull()).select(
         period.alias("period"),
