@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regista.layout import EARLIEST_DATE
 from regista.functions.periods import month_end, next_month_start
+from regista.functions.text import keep_if
 
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
@@ -19,12 +20,8 @@ def parse_date_prefix(c: Column) -> Column:
     is ignored.
     """
     prefix = F.substring(c, 1, 10)
-    parts = F.split(prefix, "-")
-    year, month, day = (F.get(parts, i).try_cast("int") for i in range(3))
-    shaped = prefix.rlike(DATE_SHAPE) & month.between(1, 12) & (day >= 1)
-    first = F.make_date(F.when(shaped, year), F.when(shaped, month), F.lit(1))
-    parsed = F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1))
-    return F.when(parsed >= F.lit(EARLIEST_DATE), parsed)
+    parsed = F.when(prefix.rlike(DATE_SHAPE), F.try_to_date(prefix, "yyyy-M-d"))
+    return keep_if(parsed, lambda d: d >= F.lit(EARLIEST_DATE))
 
 
 def null_future_dates(d: Column, period: Column, cutoff: str = "month_end") -> Column:
@@ -39,4 +36,4 @@ def null_future_dates(d: Column, period: Column, cutoff: str = "month_end") -> C
         limit = next_month_start(period)
     else:
         raise ValueError(f"unknown cutoff {cutoff!r}")
-    return F.when(d < limit, d)
+    return keep_if(d, lambda x: x < limit)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regista.functions.text import WHITESPACE_CLASS
+from regista.functions.text import WHITESPACE_CLASS, apply_once
 
 # A decimal number with optional sign, fraction and exponent, surrounded by optional blanks.
 NUMBER_PATTERN = (
@@ -21,9 +21,10 @@ def coerce_number(c: Column) -> Column:
     outside the 64-bit range give null. The value goes through a wide decimal so that no
     binary floating point rounding is involved.
     """
-    stripped = F.regexp_replace(c, "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
-    as_decimal = stripped.try_cast("decimal(38,18)")
-    return (
-        F.when(c.rlike("^[0-9]{1,18}$"), c.cast("long"))
-        .when(c.rlike(NUMBER_PATTERN), F.round(as_decimal).try_cast("long"))
-    )
+    def parse(v: Column) -> Column:
+        stripped = F.regexp_replace(v, "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
+        return (
+            F.when(v.rlike("^[0-9]{1,18}$"), v.cast("long"))
+            .when(v.rlike(NUMBER_PATTERN), F.round(stripped.try_cast("decimal(38,18)")).try_cast("long"))
+        )
+    return apply_once(c, parse)

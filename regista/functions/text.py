@@ -25,10 +25,25 @@ def normalize_text(c: Column) -> Column:
     becomes the empty string. Idempotent.
     """
     blanks = F.translate(F.lower(c), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
-    collapsed = F.when(blanks.contains("  "), F.regexp_replace(blanks, " {2,}", " ")).otherwise(blanks)
-    return F.trim(collapsed)
+    collapse = lambda b: F.when(b.contains("  "), F.regexp_replace(b, " {2,}", " ")).otherwise(b)
+    return F.trim(apply_once(blanks, collapse))
 
 
 def null_overlong(c: Column, limit: int = OVERLONG_LIMIT) -> Column:
     """Null a value longer than ``limit`` code points; shorter values are kept whole."""
-    return F.when(F.char_length(c) <= limit, c)
+    return keep_if(c, lambda x: F.char_length(x) <= limit)
+
+
+def apply_once(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` computed once, however often ``fn`` refers to it.
+
+    Filters that Catalyst pushes below a projection carry the projection's expressions
+    inlined, and a value referred to several times would be recomputed each time; passing it
+    through a one-element array binds it to a lambda variable instead.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
+def keep_if(value: Column, predicate) -> Column:
+    """``value`` when ``predicate(value)`` holds, else null, computing ``value`` once."""
+    return F.get(F.filter(F.array(value), predicate), 0)
