@@ -192,7 +192,11 @@ def valid_key_filter(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return clean.rejected_rows(_scanned(spark, base))
+    """Write every rejected row with its reason to a quarantine table (one folder per period), read it back."""
+    from regista.session import fresh_dir
+    target = fresh_dir(spark, "quarantine")
+    clean.rejected_rows(_scanned(spark, base)).write.partitionBy("period").parquet(target)
+    return spark.read.parquet(target).select("period", "source_file", "line_no", "raw_cuit", "reason")
 
 
 def lookup_encode(spark: SparkSession, base: str) -> DataFrame:
@@ -347,7 +351,9 @@ def incorporations_by_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_registry_labeled(spark: SparkSession, base: str) -> DataFrame:
-    return reports.current_registry_labeled(_loaded(spark, base), lookups.read_lookups(spark, base))
+    """Run the monthly load, which replaces the labelled current register on every load; read it."""
+    store, _ = _run_load(spark, base, lookup_tables=lookups.read_lookups(spark, base))
+    return store.read_labeled()
 
 
 def catch_up_from_empty(spark: SparkSession, base: str) -> DataFrame:

@@ -24,6 +24,7 @@ from regista.operators.clean import clean_columns, rejection_reason, valid_key_f
 from regista.layout import CLEAN_COLUMNS
 from regista.operators.encode import encode_labels
 from regista.operators.records import conform_schema, snapshot_dedupe
+from regista.operators.reports import current_registry_labeled
 from regista.operators.versions import classify_periods, is_open, versions_from_classified
 from regista.plans.load import LoadPlan, RegisterInputs, last_loaded, next_run_id, plan_load, run_id_column
 from regista.plans.metrics import period_counts, quality_records
@@ -58,13 +59,16 @@ def run_monthly_load(
     commit_every_period: bool = False,
     on_period_written: Callable[[int], None] | None = None,
     only_period: int | None = None,
+    lookup_tables: dict[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Apply every pending period to ``store``, stopping before the first rejected one.
 
     A store without commits starts from ``inputs.history`` as loaded through the feed's last
     loaded period in ``inputs.runs``. ``on_period_written`` is called after a commit's data
     and before its audit records. ``only_period`` applies that one period alone, refused when
-    it is at or before the last committed period or any of its files is rejected. With ``commit_every_period=False`` all periods are written
+    it is at or before the last committed period or any of its files is rejected. With
+    ``lookup_tables`` (the three lookups by name) the labelled current register is rewritten
+    for the last committed period. With ``commit_every_period=False`` all periods are written
     and committed together (the default), which writes the open set once instead of once per
     period; ``commit_every_period=True`` makes each period visible as soon as it is done.
     """
@@ -128,6 +132,9 @@ def run_monthly_load(
         cleaned.unpersist()
         classified.unpersist()
 
+    if lookup_tables is not None and store.last_commit() is not None:
+        done = store.last_commit()
+        store.write_labeled(current_registry_labeled(store.read(), lookup_tables), done.period, done.run_id)
     if plan.rejected is not None:
         store.append_audit([(first_id + len(plan.periods), plan.rejected, 1, "read", "ERROR", None)])
     status = "OK" if plan.periods else "Sin actualizaciones"

@@ -174,6 +174,19 @@ class HistoryStore:
         rows = self.spark.read.schema(HISTORY_DDL + ", load INT, run BIGINT").parquet(self.path("staging"))
         return rows.filter((F.col("load") == last.period) & (F.col("run") == last.run_id)).select(*HISTORY_COLUMNS)
 
+    def write_labeled(self, labeled: DataFrame, period: int, run_id: int) -> None:
+        """Write the labelled current register of a commit (the previous one stops being current)."""
+        (
+            labeled.withColumn("load", F.lit(period)).withColumn("run", F.lit(run_id).cast("long"))
+            .write.mode("append").partitionBy("load", "run").parquet(self.path("labeled"))
+        )
+
+    def read_labeled(self) -> DataFrame:
+        """The labelled current register written for the latest commit."""
+        last = self.last_commit()
+        rows = self.spark.read.parquet(self.path("labeled"))
+        return rows.filter((F.col("load") == last.period) & (F.col("run") == last.run_id)).drop("load", "run")
+
     def append_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:
