@@ -425,16 +425,15 @@ def quality_record(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _lazy_counts(spark: SparkSession, base: str):
-    from regista.plans.metrics import period_counts
+    """Per-period counts of the monthly load from one walk of the pending periods."""
+    from regista.plans.metrics import walked_counts
     inputs = load.RegisterInputs.read(spark, base)
     plan = load.plan_load(inputs.lines, load.last_loaded(inputs.runs))
     scanned = snapshots.snapshot_scan(inputs.lines).filter(F.col("period").isin(plan.periods))
-    cleaned = clean.clean_snapshot(scanned)
-    incoming = records.snapshot_dedupe(records.conform_schema(encode.encode_labels(clean.valid_key_filter(cleaned), inputs.lookups)))
-    classified = versions.classify_periods(incoming, inputs.history)
-    run_id = load.run_id_column(plan.run_ids(load.DEFAULT_RUN_BASE + 1))
-    vers = versions.versions_from_classified(classified, run_id)
-    return inputs, period_counts(cleaned, classified, vers)
+    valid = clean.valid_key_filter(clean.clean_snapshot(scanned))
+    incoming = records.snapshot_dedupe(records.conform_schema(encode.encode_labels(valid, inputs.lookups)), count_rows=True)
+    walked = versions.walk_periods(incoming, inputs.history)
+    return inputs, walked_counts(scanned.select("period"), walked)
 
 
 def stage_row_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -22,21 +22,22 @@ def attributes_struct(prefix: str | None = None):
     return F.struct(*[F.col(f"{prefix}.{a}" if prefix else a).alias(a) for a in ATTRIBUTES])
 
 
-def snapshot_dedupe(records: DataFrame) -> DataFrame:
+def snapshot_dedupe(records: DataFrame, count_rows: bool = False) -> DataFrame:
     """One record per period and company: latest update date first, then the smallest attributes.
 
     A null update date counts as the oldest; ties go to the record whose attributes, compared
     in history order, are smallest (null first). Written as a ``min`` over one struct, the
     reduction combines map-side, so a key holding a large share of the rows never lands
-    whole on one task.
+    whole on one task. ``count_rows`` adds ``n_rows``, the records each one stands for.
     """
     rank = F.struct(
         F.col("fh_actualizacion").isNull().alias("no_update"),
         (-F.unix_date(F.col("fh_actualizacion"))).alias("newest"),
         *[F.col(a) for a in ATTRIBUTES],
     )
-    best = records.groupBy("period", "nu_cuit").agg(F.min(rank).alias("best"))
-    return best.select("period", "nu_cuit", *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES])
+    counts = [F.count(F.lit(1)).alias("n_rows")] if count_rows else []
+    best = records.groupBy("period", "nu_cuit").agg(F.min(rank).alias("best"), *counts)
+    return best.select("period", "nu_cuit", *[F.col(f"best.{a}").alias(a) for a in ATTRIBUTES], *(["n_rows"] if count_rows else []))
 
 
 def duplicate_keys_report(records: DataFrame) -> DataFrame:

@@ -179,29 +179,64 @@ def versions_from_classified(classified: DataFrame, run_id: Column) -> DataFrame
     )
 
 
+def walk_periods(incoming: DataFrame, history: DataFrame) -> DataFrame:
+    """Stored open rows and incoming records of many periods, walked per company in period order.
+
+    The stored open rows (as period 0, ``__stored`` true) and the incoming records are
+    shuffled once on the key and ordered by period in one window. A company's first record is
+    compared with all its stored open rows, every later record with the record before it, as
+    period-by-period application would. Adds ``__kind`` (new, changed, same; null for stored
+    rows), ``__start`` (start of the version a record opens), ``__next_start`` (start of the
+    company's next version) and ``__closes`` (stored rows or earlier versions a change closes).
+    Extra incoming columns pass through.
+    """
+    stored = history.filter(is_open()).select(*HISTORY_COLUMNS, F.lit(0).alias("period"), F.lit(True).alias("__stored"))
+    records = incoming.select("*", F.lit(False).alias("__stored"))
+    rows = stored.unionByName(records, allowMissingColumns=True)
+
+    by_key = Window.partitionBy(KEY).orderBy("period")
+    whole = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_key.rowsBetween(1, Window.unboundedFollowing)
+    attrs = attributes_struct()
+    stored_attrs = F.when(F.col("__stored"), attrs)
+    n_open = F.count(stored_attrs).over(whole)
+    same_as_stored = attrs.eqNullSafe(F.min(stored_attrs).over(whole)) & attrs.eqNullSafe(F.max(stored_attrs).over(whole))
+    prev_stored = F.lag("__stored").over(by_key)
+    first = prev_stored.isNull() | prev_stored
+    kind = (
+        F.when(F.col("__stored"), F.lit(None))
+        .when(first, F.when(n_open == 0, F.lit("new")).when(same_as_stored, F.lit("same")).otherwise(F.lit("changed")))
+        .when(attrs.eqNullSafe(F.lag(attrs).over(by_key)), F.lit("same"))
+        .otherwise(F.lit("changed"))
+    )
+    start = (
+        F.when(F.col("__kind") == "new", F.lit(FIRST_START))
+        .when(F.col("__kind") == "changed", month_start(F.col("period")))
+    )
+    walked = rows.withColumn("__kind", kind).withColumn("__n_open", n_open).withColumn("__start", start)
+    versions_before = F.count("__start").over(earlier)
+    closes = F.when(F.col("__kind") == "changed", F.when(versions_before == 0, F.col("__n_open")).otherwise(F.lit(1)))
+    return walked.withColumn("__next_start", F.min("__start").over(later)).withColumn("__closes", closes)
+
+
 def apply_periods(incoming: DataFrame, history: DataFrame, run_id: Column) -> DataFrame:
     """The history after applying every period of ``incoming`` in ascending order.
 
-    Equal to applying ``append_versions`` period by period, but computed in one pass. The
-    open rows of a company whose first new version is a change end the day before it starts;
-    closed rows are never shuffled. ``run_id`` is an expression over ``period``.
+    Equal to applying ``append_versions`` period by period, computed in one pass
+    (``walk_periods``): each new version ends the day before the company's next version
+    starts, and the stored open rows end the day before the first one. Closed rows are never
+    shuffled. ``run_id`` is an expression over ``period``.
     """
-    versions = versions_from_classified(classify_periods(incoming, history), run_id)
-    return history_with_versions(history, versions)
-
-
-def history_with_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Close the stored open rows that ``versions`` replace, then add the versions."""
-    closes = versions.filter(F.col("first_version") & (F.col("kind") == "changed")).select(
-        KEY, F.date_sub(F.col(START), 1).alias("__close_on")
-    )
-    opened = history.filter(is_open()).join(closes, KEY, "left")
-    reclosed = opened.withColumn(END, F.coalesce(F.col("__close_on"), F.col(END))).select(*HISTORY_COLUMNS)
-    return (
-        history.filter(~is_open()).select(*HISTORY_COLUMNS)
-        .unionByName(reclosed)
-        .unionByName(versions.select(*HISTORY_COLUMNS))
+    walked = walk_periods(incoming, history)
+    kept = walked.filter(F.col("__stored") | F.col("__start").isNotNull()).select(
+        *BUSINESS_COLUMNS,
+        F.when(F.col("__stored"), F.col(START)).otherwise(F.col("__start")).alias(START),
+        F.coalesce(F.date_sub(F.col("__next_start"), 1), F.when(F.col("__stored"), F.col(END)), F.lit(OPEN_END)).alias(END),
+        F.when(F.col("__stored"), F.col(RUN)).otherwise(run_id.cast("long")).alias(RUN),
+        F.when(F.col("__stored"), F.col(PERIOD)).otherwise(F.col("period").cast("int")).alias(PERIOD),
     )
+    return history.filter(~is_open()).select(*HISTORY_COLUMNS).unionByName(kept)
 
 
 def replaced_pairs(classified: DataFrame, history: DataFrame) -> DataFrame:

@@ -46,6 +46,26 @@ def change_counts(counts: dict[int, dict], base_rows: int, base_open_rows: int,
     return out
 
 
+def walked_counts(raw: DataFrame, walked: DataFrame) -> DataFrame:
+    """Per period from one walk of the periods: raw rows, valid rows, new, changed and same
+    companies and the open rows closed. ``raw`` holds the scanned rows' periods; the walked
+    records carry ``n_rows``, the valid rows each stands for."""
+    rows = raw.groupBy("period").agg(F.count(F.lit(1)).alias("raw"))
+    records = walked.filter(~F.col("__stored"))
+    kinds = records.groupBy("period").agg(
+        F.sum("n_rows").cast("long").alias("valid"),
+        F.count_if(F.col("__kind") == "new").alias("new"),
+        F.count_if(F.col("__kind") == "changed").alias("changed"),
+        F.count_if(F.col("__kind") == "same").alias("same"),
+        F.coalesce(F.sum("__closes"), F.lit(0)).cast("long").alias("closed_rows"),
+    )
+    joined = rows.join(F.broadcast(kinds), "period", "left")
+    return joined.select(
+        "period", "raw",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["valid", "new", "changed", "same", "closed_rows"]],
+    )
+
+
 CHANGE_COUNTS_DDL = (
     "period INT, raw BIGINT, valid BIGINT, new BIGINT, changed BIGINT, same BIGINT, absent BIGINT, "
     "history_rows BIGINT, open_rows BIGINT"
