@@ -6,46 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regista.layout import ENCODED_COLUMNS, PROFILED_COLUMNS
-from regista.operators.clean import is_accepted
 from regista.operators.encode import unmapped_labels
 
 
-def period_counts(cleaned: DataFrame, classified: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per period: raw and valid rows, new, changed and same companies, open rows closed."""
-    rows = cleaned.groupBy("period").agg(
-        F.count(F.lit(1)).alias("raw"), F.count_if(is_accepted()).alias("valid")
-    )
-    kinds = classified.groupBy("period").agg(
-        F.count_if(F.col("kind") == "new").alias("new"),
-        F.count_if(F.col("kind") == "changed").alias("changed"),
-        F.count_if(F.col("kind") == "same").alias("same"),
-    )
-    closes = versions.groupBy(F.col("cd_periodo_proceso").alias("period")).agg(F.sum("closes_rows").alias("closed_rows"))
-    out = rows.join(kinds, "period", "left").join(closes, "period", "left")
-    return out.select(
-        "period", "raw", "valid",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["new", "changed", "same", "closed_rows"]],
-    )
-
-
-def change_counts(counts: dict[int, dict], base_rows: int, base_open_rows: int, base_open_keys: int) -> list[tuple]:
-    """Rows of the per-period change report from per-period counts and the starting history.
-
-    A company is open before a period when it was open in the starting history or arrived
-    new in an earlier period, so ``absent`` follows from running totals.
-    """
-    out = []
-    rows, open_rows, open_keys = base_rows, base_open_rows, base_open_keys
-    for p in sorted(counts):
-        c = counts[p]
-        absent = open_keys - c["changed"] - c["same"]
-        rows += c["new"] + c["changed"]
-        open_rows += c["new"] + c["changed"] - c["closed_rows"]
-        open_keys += c["new"]
-        out.append((p, c["raw"], c["valid"], c["new"], c["changed"], c["same"], absent, rows, open_rows))
-    return out
-
-
 def walked_counts(raw: DataFrame, walked: DataFrame) -> DataFrame:
     """Per period from one walk of the periods: raw rows, valid rows, new, changed and same
     companies and the open rows closed. ``raw`` holds the scanned rows' periods; the walked
@@ -66,12 +29,6 @@ def walked_counts(raw: DataFrame, walked: DataFrame) -> DataFrame:
     )
 
 
-CHANGE_COUNTS_DDL = (
-    "period INT, raw BIGINT, valid BIGINT, new BIGINT, changed BIGINT, same BIGINT, absent BIGINT, "
-    "history_rows BIGINT, open_rows BIGINT"
-)
-
-
 def quality_records(cleaned: DataFrame, encoded: DataFrame) -> DataFrame:
     """One record per period: null share per profiled column, invalid-key rate, unknown labels.
 

@@ -2,7 +2,7 @@
 
 The job validates the landed files first, so it knows which periods it will apply and where
 it stops (the first rejected period). The new versions of all those periods are then computed
-in one pass (``classify_periods``) and written once under the store's work folder. Each period
+in one pass (``walk_periods``) and written once under the store's work folder. Each period
 is then committed in order: its closed rows and open set, its staging rows, then its audit
 records. A crash between a period's data and its audit leaves files no reader sees; the next
 run reports that period as unfinished and applies it again.
@@ -18,16 +18,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regista.layout import END, HISTORY_COLUMNS, KEY, MAIN_FEED, OPEN_END, PERIOD
-from regista.functions import month_start
+from regista.layout import BUSINESS_COLUMNS, END, HISTORY_COLUMNS, MAIN_FEED, OPEN_END, PERIOD, RUN, START
+from regista.functions import month_start, period_of_date
 from regista.operators.clean import clean_columns, rejection_reason, valid_key_filter
 from regista.layout import CLEAN_COLUMNS
 from regista.operators.encode import encode_labels
 from regista.operators.records import conform_schema, snapshot_dedupe
 from regista.operators.reports import current_registry_labeled
-from regista.operators.versions import classify_periods, is_open, versions_from_classified
+from regista.operators.versions import walk_periods
 from regista.plans.load import LoadPlan, RegisterInputs, last_loaded, next_run_id, plan_load, run_id_column
-from regista.plans.metrics import period_counts, quality_records
+from regista.plans.metrics import quality_records, walked_counts
 from regista.sinks.store import HistoryStore
 from regista.sources.files import period_validation
 from regista.sources.snapshots import snapshot_scan
@@ -92,17 +92,21 @@ def run_monthly_load(
         cleaned = cleaned_with_raw_key(scanned).persist(StorageLevel.MEMORY_AND_DISK)
         valid = valid_key_filter(cleaned.drop("raw_cuit"))
         encoded = encode_labels(valid, inputs.lookups)
-        incoming = snapshot_dedupe(conform_schema(encoded))
+        incoming = snapshot_dedupe(conform_schema(encoded), count_rows=True)
         run_id = run_id_column(run_ids)
-        classified = classify_periods(incoming, history).persist(StorageLevel.MEMORY_AND_DISK)
-        versions = store.materialize(versions_from_classified(classified, run_id), f"versions-{tag}")
-        first_change = versions.filter(F.col("first_version") & (F.col("kind") == "changed")).select(
-            KEY, F.col(PERIOD).alias("__first_change")
+        walked = store.materialize(walk_periods(incoming, history), f"walked-{tag}")
+        versions = walked.filter(~F.col("__stored") & F.col("__start").isNotNull()).select(
+            *BUSINESS_COLUMNS,
+            F.col("__start").alias(START),
+            F.coalesce(F.date_sub(F.col("__next_start"), 1), F.lit(OPEN_END)).alias(END),
+            run_id.cast("long").alias(RUN),
+            F.col("period").cast("int").alias(PERIOD),
+            F.col("__kind").alias("kind"),
         )
-        base_open = store.materialize(
-            history.filter(is_open()).join(first_change, KEY, "left"), f"open-{tag}"
+        base_open = walked.filter(F.col("__stored")).select(
+            *HISTORY_COLUMNS, period_of_date(F.col("__next_start")).alias("__first_change")
         )
-        counts = {r["period"]: r.asDict() for r in period_counts(cleaned, classified, versions).collect()}
+        counts = {r["period"]: r.asDict() for r in walked_counts(cleaned.select("period"), walked).collect()}
         result.counts = counts
 
         store.append_table("quality", quality_records(cleaned, encoded).withColumn("run_id", run_id))
@@ -130,7 +134,6 @@ def run_monthly_load(
                 on_period_written(last_p)
             store.append_audit([row for p in plan.periods for row in audit_rows(p, run_ids[p], counts[p])])
         cleaned.unpersist()
-        classified.unpersist()
 
     if lookup_tables is not None and store.last_commit() is not None:
         done = store.last_commit()
