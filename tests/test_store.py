@@ -43,8 +43,8 @@ def test_rerun_applies_nothing_twice(spark, inputs):
 
 
 def test_resume_after_stop_between_data_and_audit(spark, inputs):
-    reference = HistoryStore(spark, fresh_dir(spark, "store"))
-    run_monthly_load(reference, inputs, commit_every_period=True)
+    uninterrupted = HistoryStore(spark, fresh_dir(spark, "store"))
+    run_monthly_load(uninterrupted, inputs, commit_every_period=True)
     store = HistoryStore(spark, fresh_dir(spark, "store"))
     seen = []
 
@@ -58,7 +58,7 @@ def test_resume_after_stop_between_data_and_audit(spark, inputs):
     assert [c.period for c in store.commits()][-1] == seen[0]
     resumed = run_monthly_load(store, inputs, commit_every_period=True)
     assert resumed.unfinished == [seen[1]]
-    row = compare_histories(store.read(), reference.read()).first()
+    row = compare_histories(store.read(), uninterrupted.read()).first()
     assert (row["n_only_stepwise"], row["n_only_single"]) == (0, 0)
     finishes = store.audit().filter(F.col("step_name") == "finish").groupBy("period").count()
     assert finishes.filter(F.col("count") != 1).count() == 0
