@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regista.layout import HISTORY_COLUMNS, RUN
 from regista.operators.versions import append_versions
+from regista.session import work_dir
 
 
 def stepwise_history(incoming: DataFrame, history: DataFrame, periods: list[int], run_ids: dict[int, int]) -> DataFrame:
@@ -15,6 +16,7 @@ def stepwise_history(incoming: DataFrame, history: DataFrame, periods: list[int]
     Each step is checkpointed to the session's checkpoint folder, so the plan does not grow
     with the number of periods.
     """
+    work_dir(incoming.sparkSession)
     incoming = incoming.checkpoint(eager=True)
     current = history
     for p in periods:
