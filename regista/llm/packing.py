@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import unicodedata
 import zlib
+from collections.abc import Callable
 from functools import reduce
 from pathlib import Path
 
@@ -36,20 +37,41 @@ def _splitter() -> re.Pattern:
     return re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{kinds['L']}]+|[{kinds['N']}]|[^{blank}{kinds['L']}{kinds['N']}]+")
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + k for k, b in enumerate(others)}
+
+
+class _Remembered(dict):
+    """Token ids of each word as little-endian 32-bit integers, found when first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = found = np.array(self.encode(word), "<u4").tobytes()
+        return found
+
+
 class WordEncoder:
     """Token ids of whole texts from a tokenizer whose tokens never span a blank.
 
     Each distinct word is encoded once and remembered. Latin-1 texts are split as the tokenizer
-    splits them; others, and texts with its special strings, only at blanks.
+    splits them, so its model alone can encode their words; others, and texts with its special
+    strings, are split only at blanks and take the whole tokenizer.
     """
 
     MOST_WORDS = 1_000_000
     _loaded: dict[int, WordEncoder] = {}
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_str(definition)
+        model, letters = tokenizer.model, _byte_letters()
         self.split = _splitter().findall
-        self.ids: dict[str, bytes] = {}
+        self.words = _Remembered(lambda x: [t.id for t in model.tokenize(x.encode().decode("latin-1").translate(letters))])
+        self.parts = _Remembered(lambda x: tokenizer.encode(x, add_special_tokens=False).ids)
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -59,22 +81,18 @@ class WordEncoder:
             cls._loaded[key] = cls(definition)
         return cls._loaded[key]
 
-    def _words(self, text: str) -> list[str]:
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return text.split(" ")
-        return text.split(" ") if "<|" in text else self.split(text.lower())
-
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit integers."""
-        words = self._words(text)
-        if len(self.ids) > self.MOST_WORDS:
-            self.ids.clear()
-        if new := list(set(words).difference(self.ids)):
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.ids.__getitem__, words))
+        known, words = self.parts, None
+        if "<|" not in text:
+            try:
+                text.encode("latin-1")
+                known, words = self.words, self.split(text.lower())
+            except UnicodeEncodeError:
+                pass
+        if len(known) > self.MOST_WORDS:
+            known.clear()
+        return b"".join(map(known.__getitem__, text.split(" ") if words is None else words))
 
 
 PIECE = StructType(
