@@ -8,10 +8,14 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regista.llm import decontamination, ngram_join, packing, quality_rules, secrets
+from regista.llm import decontamination, language_id, main_text, ngram_join, packing, quality_classifier, quality_rules, secrets, toxicity
+from regista.llm import token_counts as prefix_tokens
+from regista.llm.batches import fold, labelled_texts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +77,46 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packing.pack(pieces)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_text.main_texts(_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and how much of it fits into 4096."""
+    documents = _table(spark, folder, "documents")
+    counted = prefix_tokens.token_counts(documents, tokenizer_file("piece_bpe_32k.model"), 4096, ["doc_id"])
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"), "fit_chars")
+
+
+def _learnt_from(texts: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """A bounded sample of texts and their labels, in an order that doesn't depend on the cluster."""
+    table = texts.toArrow().sort_by([("text", "ascending")])
+    return table["text"].combine_chunks(), table[1].to_numpy()
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, by a model that never saw the held-out fifth."""
+    documents, held_out = _table(spark, folder, "documents"), fold(5) == 0
+    texts = labelled_texts(documents, _table(spark, folder, "labels"), "toxic", toxicity.LEARN_ROWS, ~held_out)
+    scored = toxicity.score(documents, toxicity.train(*_learnt_from(texts)), ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, by a model that never saw the held-out quarter."""
+    documents, held_out = _table(spark, folder, "documents"), fold(4) == 2
+    texts = labelled_texts(documents, _table(spark, folder, "labels"), "quality", quality_classifier.LEARN_ROWS, ~held_out)
+    scored = quality_classifier.score(documents, quality_classifier.train(*_learnt_from(texts)), ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that never saw the held-out quarter."""
+    documents, held_out = _table(spark, folder, "documents"), fold(4) == 2
+    model = language_id.train(*_learnt_from(language_id.labelled_languages(documents, ~held_out)))
+    found = language_id.identify(documents, model, ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
