@@ -210,4 +210,5 @@ def without_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int =
     """
     first = linked_documents(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
     known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").select(*docs.columns)
-    return known.union(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"])
+    nameless = docs.where("doc_id is null")
+    return known.dropDuplicates(["doc_id", "text"]).union(nameless.dropDuplicates(["text"]))
