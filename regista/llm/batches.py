@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-_TEXT = "__text"
+_TEXT, _ROW = "__text", "__row"
 
 
 def quoted(name: str) -> Column:
@@ -67,3 +67,13 @@ def by_hash(df: DataFrame, rows: int) -> DataFrame:
 def fold(parts: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo ``parts``; null ids are in fold 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts, F.lit(0))
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``text`` and a struct of all other columns, whose names can then clash with no result's."""
+    return docs.select(F.struct(*[quoted(c) for c in docs.columns if c != "text"]).alias(_ROW), "text")
+
+
+def restored(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The original ``columns`` of what :func:`set_aside` returned."""
+    return rows.select(*[F.col(c) if c == "text" else F.col(_ROW)[c].alias(c) for c in columns])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
 from regista.llm import words as w
-from regista.llm.batches import add_columns
+from regista.llm.batches import add_columns, restored, set_aside
 
 WINDOW = 13
 #: Benchmark texts broadcast at once; a larger benchmark takes more passes over the documents.
@@ -134,12 +134,13 @@ def contaminated(percent: int = 5) -> Column:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, percent: int = 5) -> DataFrame:
     """The rows of ``docs`` whose text isn't contaminated, unchanged."""
-    return benchmark_hits(docs, benchmark, size).where(~contaminated(percent)).select(*docs.columns)
+    found = benchmark_hits(set_aside(docs), benchmark, size)
+    return restored(found.where(~contaminated(percent)), docs.columns)
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """``docs`` with every benchmark passage cut out of its text, from its first to its last word."""
-    found = benchmark_hits(docs, benchmark, size).drop("n_words", "items")
+    found = benchmark_hits(set_aside(docs), benchmark, size)
 
     @F.pandas_udf("string")
     def cut(texts, hits):
@@ -157,4 +158,4 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW)
             out.append(b"".join(data[a:b] for a, b in zip(ends, [*found.starts[first].tolist(), len(data)], strict=True)).decode())
         return type(texts)(out, dtype=object)
 
-    return found.withColumn("text", cut("text", "hit_words")).select(*docs.columns)
+    return restored(found.withColumn("text", cut("text", "hit_words")), docs.columns)

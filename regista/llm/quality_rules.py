@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from regista.llm import words as w
-from regista.llm.batches import add_columns, labelled_texts
+from regista.llm.batches import add_columns, labelled_texts, restored, set_aside
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -201,3 +201,8 @@ def judge(docs: DataFrame, rules: list[Rule], keep: list[str] | None = None) ->
     branches = [F.when(r.condition(), F.lit(k)) for k, r in enumerate(rules)]
     first = F.coalesce(*branches, F.lit(None).cast("int"))
     return table.withColumns({"base_failed": failed, "rule": first}).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
+
+
+def without_low_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, unchanged."""
+    return restored(judge(set_aside(docs), rules).where("kept"), docs.columns)
