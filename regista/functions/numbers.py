@@ -23,8 +23,9 @@ def coerce_number(c: Column) -> Column:
     """
     def parse(v: Column) -> Column:
         stripped = F.regexp_replace(v, "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$", "")
+        shortened = F.regexp_replace(stripped, r"(\.[0-9]{18})[0-9]+", "$1")  # else the cast would round first
         return (
-            F.when(v.rlike("^[0-9]{1,18}$"), v.cast("long"))
-            .when(v.rlike(NUMBER_PATTERN), F.round(stripped.try_cast("decimal(38,18)")).try_cast("long"))
+            F.when(v.rlike("^[0-9]{1,18}$"), stripped.try_cast("long"))
+            .when(v.rlike(NUMBER_PATTERN), F.round(shortened.try_cast("decimal(38,18)")).try_cast("long"))
         )
     return apply_once(c, parse)

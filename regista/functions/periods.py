@@ -21,8 +21,8 @@ def period_shift(period: Column, months: int) -> Column:
 
 
 def month_start(period: Column) -> Column:
-    """First day of the period's month."""
-    return F.make_date((period / 100).cast("int"), period % 100, F.lit(1))
+    """First day of the period's month; null for a month that no calendar has, like 201399."""
+    return F.when((period % 100).between(1, 12), F.make_date((period / 100).cast("int"), period % 100, F.lit(1)))
 
 
 def month_end(period: Column) -> Column:

@@ -52,16 +52,14 @@ def _lookups(spark: SparkSession, base: str) -> DataFrame:
     return lookups.lookup_scan(lookups.read_lookups(spark, base))
 
 
-def _records(spark: SparkSession, base: str) -> DataFrame:
-    valid = clean.valid_key_filter(_cleaned(spark, base))
+def _records(spark: SparkSession, base: str, period: int | None = None) -> DataFrame:
+    lines = _lines(spark, base) if period is None else snapshots.of_period(_lines(spark, base), period)
+    valid = clean.valid_key_filter(clean.clean_snapshot(snapshots.snapshot_scan(lines)))
     return records.conform_schema(encode.encode_labels(valid, _lookups(spark, base)))
 
 
 def _deduped(spark: SparkSession, base: str, period: int | None = None) -> DataFrame:
-    recs = _records(spark, base)
-    if period is not None:
-        recs = recs.filter(F.col("period") == period)
-    return records.snapshot_dedupe(recs)
+    return records.snapshot_dedupe(_records(spark, base, period))
 
 
 def _history(spark: SparkSession, base: str) -> DataFrame:
@@ -196,7 +194,8 @@ def rejected_rows_quarantine(spark: SparkSession, base: str) -> DataFrame:
     from regista.session import fresh_dir
     target = fresh_dir(spark, "quarantine")
     clean.rejected_rows(_scanned(spark, base)).write.partitionBy("period").parquet(target)
-    return spark.read.parquet(target).select("period", "source_file", "line_no", "raw_cuit", "reason")
+    ddl = "source_file string, line_no long, raw_cuit string, reason string, period int"
+    return spark.read.schema(ddl).parquet(target).select("period", "source_file", "line_no", "raw_cuit", "reason")
 
 
 def lookup_encode(spark: SparkSession, base: str) -> DataFrame:
@@ -421,7 +420,11 @@ def run_audit_log(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_record(spark: SparkSession, base: str) -> DataFrame:
     store, _ = _run_load(spark, base)
-    return store.read_committed("quality").select("period", "null_share", "invalid_key_rate", "unmapped")
+    found = store.read_committed("quality")
+    if found is None:
+        ddl = "period int, null_share map<string,double>, invalid_key_rate double, unmapped map<string,array<string>>"
+        return spark.createDataFrame([], ddl)
+    return found.select("period", "null_share", "invalid_key_rate", "unmapped")
 
 
 def _lazy_counts(spark: SparkSession, base: str):
@@ -473,9 +476,13 @@ def apply_one_snapshot(spark: SparkSession, base: str, period: int = DEFAULT_PER
     return store.read()
 
 
-def staging_overwrite(spark: SparkSession, base: str, period: int = DEFAULT_PERIOD) -> DataFrame:
-    store, _ = _run_load(spark, base, only_period=period)
-    return store.read_staging()
+def staging_overwrite(spark: SparkSession, base: str, period: int = DEFAULT_PERIOD, run_id: int = DEFAULT_RUN_ID) -> DataFrame:
+    """Replace a staging table's content by the period's changed-company versions and read it back."""
+    from regista.session import fresh_dir
+    changed = stamp_versions(spark, base, period, run_id).where("kind = 'changed'").drop("kind")
+    target = fresh_dir(spark, "staging")
+    changed.write.mode("overwrite").parquet(target)
+    return spark.read.schema(changed.schema).parquet(target)
 
 
 def history_append(spark: SparkSession, base: str, period: int = DEFAULT_PERIOD, run_id: int = DEFAULT_RUN_ID) -> DataFrame:

@@ -38,29 +38,33 @@ def lookup_encode(valid: DataFrame, lookups: DataFrame) -> DataFrame:
     return encoded.select("period", "source_file", "line_no", *[c for _, c in ENCODED_COLUMNS.values()])
 
 
-def unmapped_labels(encoded: DataFrame) -> DataFrame:
-    """(period, column_name, label) of every encoded row whose non-null label got no code.
+def unmapped_labels(encoded: DataFrame, lookups: DataFrame) -> DataFrame:
+    """(period, column_name, label) of every encoded row whose non-null label no lookup has.
 
-    One pass: the five label/code pairs are exploded per row and only misses are kept.
+    One pass: the five label/code pairs are exploded per row and only those without a code are
+    looked up again, since a known label can carry the code for unknown ones.
     """
     pairs = F.array(*[
-        F.struct(F.lit(label_col).alias("column_name"), F.col(label_col).alias("label"), F.col(code_col).alias("code"))
-        for label_col, (_, code_col) in ENCODED_COLUMNS.items()
+        F.struct(
+            F.lit(label_col).alias("column_name"), F.lit(lookup).alias("lookup"),
+            F.col(label_col).alias("label"), F.col(code_col).alias("code"),
+        )
+        for label_col, (lookup, code_col) in ENCODED_COLUMNS.items()
     ])
-    exploded = encoded.select("period", F.explode(pairs).alias("p"))
-    return exploded.filter(F.col("p.label").isNotNull() & (F.col("p.code") == UNKNOWN_CODE)).select(
-        "period", F.col("p.column_name").alias("column_name"), F.col("p.label").alias("label")
-    )
+    exploded = encoded.select("period", F.explode(pairs).alias("p")).select("period", "p.*")
+    uncoded = exploded.filter(F.col("label").isNotNull() & (F.col("code") == UNKNOWN_CODE))
+    known = F.broadcast(lookups.select("lookup", "label"))
+    return uncoded.join(known, ["lookup", "label"], "left_anti").select("period", "column_name", "label")
 
 
 def unmapped_values(valid: DataFrame, lookups: DataFrame) -> DataFrame:
     """Distinct unknown labels per period and encoded column, among valid rows."""
-    return unmapped_labels(encode_labels(valid, lookups)).distinct()
+    return unmapped_labels(encode_labels(valid, lookups), lookups).distinct()
 
 
 def unmapped_label_trend(valid: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per encoded column and unknown label: first and last period seen, periods and valid rows."""
-    misses = unmapped_labels(encode_labels(valid, lookups))
+    misses = unmapped_labels(encode_labels(valid, lookups), lookups)
     return misses.groupBy("column_name", "label").agg(
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),

@@ -9,6 +9,9 @@ from regista.layout import ENCODED_COLUMNS, PROFILED_COLUMNS
 from regista.operators.encode import unmapped_labels
 
 
+COUNTS = ["raw", "valid", "new", "changed", "same", "closed_rows"]
+
+
 def walked_counts(raw: DataFrame, walked: DataFrame) -> DataFrame:
     """Per period from one walk of the periods: raw rows, valid rows, new, changed and same
     companies and the open rows closed. ``raw`` holds the scanned rows' periods; the walked
@@ -25,11 +28,11 @@ def walked_counts(raw: DataFrame, walked: DataFrame) -> DataFrame:
     joined = rows.join(F.broadcast(kinds), "period", "left")
     return joined.select(
         "period", "raw",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["valid", "new", "changed", "same", "closed_rows"]],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTS[1:]],
     )
 
 
-def quality_records(cleaned: DataFrame, encoded: DataFrame) -> DataFrame:
+def quality_records(cleaned: DataFrame, encoded: DataFrame, lookups: DataFrame) -> DataFrame:
     """One record per period: null share per profiled column, invalid-key rate, unknown labels.
 
     Unknown labels per column are the sorted distinct labels; a column without any gets an
@@ -46,7 +49,7 @@ def quality_records(cleaned: DataFrame, encoded: DataFrame) -> DataFrame:
 
     names = list(ENCODED_COLUMNS)
     labels = (
-        unmapped_labels(encoded).distinct()
+        unmapped_labels(encoded, lookups).distinct()
         .groupBy("period").pivot("column_name", names)
         .agg(F.array_sort(F.collect_list("label")))
     )

@@ -27,7 +27,7 @@ from regista.operators.records import conform_schema, snapshot_dedupe
 from regista.operators.reports import current_registry_labeled
 from regista.operators.versions import walk_periods
 from regista.plans.load import LoadPlan, RegisterInputs, last_loaded, next_run_id, plan_load, run_id_column
-from regista.plans.metrics import quality_records, walked_counts
+from regista.plans.metrics import COUNTS, quality_records, walked_counts
 from regista.sinks.store import HistoryStore
 from regista.sources.files import period_validation
 from regista.sources.snapshots import snapshot_scan
@@ -106,10 +106,11 @@ def run_monthly_load(
         base_open = walked.filter(F.col("__stored")).select(
             *HISTORY_COLUMNS, period_of_date(F.col("__next_start")).alias("__first_change")
         )
-        counts = {r["period"]: r.asDict() for r in walked_counts(cleaned.select("period"), walked).collect()}
+        counts = {p: dict.fromkeys(COUNTS, 0) for p in plan.periods}  # a month may have header lines only
+        counts |= {r["period"]: r.asDict() for r in walked_counts(cleaned.select("period"), walked).collect()}
         result.counts = counts
 
-        store.append_table("quality", quality_records(cleaned, encoded).withColumn("run_id", run_id))
+        store.append_table("quality", quality_records(cleaned, encoded, inputs.lookups).withColumn("run_id", run_id))
         quarantine = cleaned.select("period", "source_file", "line_no", "raw_cuit", rejection_reason().alias("reason"))
         store.append_table("quarantine", quarantine.filter(F.col("reason").isNotNull()).withColumn("run_id", run_id), ["period"])
 

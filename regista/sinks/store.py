@@ -94,7 +94,7 @@ class HistoryStore:
         if not self._exists("history"):
             return []
         last = self.last_commit()
-        written = self.spark.read.parquet(self.path("history")).select("load").distinct()
+        written = self._history_rows().select("load").distinct()
         if last is not None:
             written = written.filter(F.col("load") > last.period)
         return sorted(r["load"] for r in written.collect())
@@ -103,11 +103,15 @@ class HistoryStore:
         """The highest run id any write used, committed or not, so new runs never reuse one."""
         if not self._exists("history"):
             return 0
-        row = self.spark.read.parquet(self.path("history")).agg(F.max("run").alias("m")).first()
+        row = self._history_rows().agg(F.max("run").alias("m")).first()
         return row["m"] or 0
 
     # --- history -----------------------------------------------------------------------------
 
+    def _history_rows(self) -> DataFrame:
+        """All written rows; a store that starts from an empty history has none yet."""
+        return self.spark.read.schema(HISTORY_DDL + ", load INT, run BIGINT, state STRING").parquet(self.path("history"))
+
     def write_history_part(self, closed: DataFrame | None, opened: DataFrame | None, period: int, run_id: int) -> None:
         """Write a commit's closed rows and open set (not yet visible until committed)."""
         parts = []
@@ -137,17 +141,15 @@ class HistoryStore:
         self.write_history_part(closed, opened, period, run_id)
         self.append_audit([(run_id, period, 0, "import", "OK", None)])
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The history as of a commit (the latest by default); empty before any commit."""
+    def read(self) -> DataFrame:
+        """The history as of the latest commit; empty before any commit."""
         commits = self.commits()
-        if commit is not None:
-            commits = [c for c in commits if c.period <= commit.period]
         if not commits:
             return self.spark.createDataFrame([], HISTORY_DDL)
         last = commits[-1]
         keys = [f"{c.period}/{c.run_id}" for c in commits]
         part = F.concat_ws("/", F.col("load").cast("string"), F.col("run").cast("string"))
-        rows = self.spark.read.parquet(self.path("history"))
+        rows = self._history_rows()
         visible = ((F.col("state") == "closed") & part.isin(keys)) | (
             (F.col("state") == "open") & (F.col("load") == last.period) & (F.col("run") == last.run_id)
         )
@@ -193,8 +195,10 @@ class HistoryStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def read_committed(self, name: str) -> DataFrame:
-        """Rows of a side table written by runs whose period was committed."""
+    def read_committed(self, name: str) -> DataFrame | None:
+        """Rows of a side table written by runs whose period was committed; None if it was never written."""
+        if not self._exists(name):
+            return None
         commits = self.commits()
         keys = [f"{c.period}/{c.run_id}" for c in commits]
         df = self.spark.read.parquet(self.path(name))

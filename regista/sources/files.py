@@ -21,7 +21,7 @@ def header_detect(lines: DataFrame) -> DataFrame:
 def file_status(period: Column, kind: Column, n_overflow: Column) -> Column:
     """The first reason that rejects a file, or ``ok``."""
     return (
-        F.when(period.isNull(), F.lit("no_period"))
+        F.when(period.isNull() | ~(period % 100).between(1, 12), F.lit("no_period"))
         .when(kind == "invalid", F.lit("invalid_header"))
         .when(n_overflow > 0, F.lit("extra_fields"))
         .otherwise(F.lit("ok"))

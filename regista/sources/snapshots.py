@@ -2,12 +2,9 @@
 
 Landed lines arrive as one row per line of a monthly CSV file (``source_file``, ``line_no``,
 ``landed_at``, the 22 raw fields and ``extra_field``). The per-file facts are a map-side
-combined hash aggregate, so no line is shuffled or sorted to learn about its file; each file's
-first line is then found by probing the lines against the broadcast per-file table, and the
-header line is removed with an anti join against the small table of header lines.
-
-The per-file tables hold one row per landed file (a name and a few numbers), so their size
-follows the number of files, not the number of lines.
+combined hash aggregate, so no line is shuffled or sorted to learn about its file. Header lines
+are removed with an anti join against the table of header lines, one row per landed file, which
+Spark broadcasts as long as it is small.
 """
 
 from __future__ import annotations
@@ -44,7 +41,7 @@ def landed_files(lines: DataFrame) -> DataFrame:
         F.count_if(overflow).alias("n_overflow"),
     )
     firsts = lines.select("source_file", F.col("line_no").alias("first_line"), F.col("cuit").alias("first_raw")).join(
-        F.broadcast(counts.select("source_file", "first_line")), ["source_file", "first_line"]
+        counts.select("source_file", "first_line"), ["source_file", "first_line"]
     ).dropDuplicates(["source_file"])
     files = counts.join(firsts, ["source_file", "first_line"], "left")
     first_field = strip_header_marks(F.col("first_raw"))
@@ -61,21 +58,13 @@ def landed_files(lines: DataFrame) -> DataFrame:
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
-    """(source_file, line_no) of every file's header line: one row per file at most."""
-    files = landed_files(lines)
-    return files.filter(F.col("header_kind") == "header").select(
-        "source_file", F.col("first_line").alias("line_no")
-    )
-
+    """(source_file, line_no) of every file's header line: one row per file at most.
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over at least the cluster's parallelism before per-row cleaning.
-
-    Large inputs already come in many splits and are returned as they are; a small input read
-    from one or two files would otherwise be cleaned by one or two tasks.
+    A file has a header exactly when its first line is also the first with the header's name.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    named = F.when(strip_header_marks(F.col("cuit")) == HEADER_NAME, F.col("line_no"))
+    firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no"), F.min(named).alias("named"))
+    return firsts.where("line_no = named").select("source_file", "line_no")
 
 
 def na_to_null(c: Column) -> Column:
@@ -83,6 +72,11 @@ def na_to_null(c: Column) -> Column:
     return F.when(~c.isin(NA_TOKENS), c)
 
 
+def of_period(lines: DataFrame, period: int) -> DataFrame:
+    """The lines of a period's files, by a filter on the file name that reaches the table's scan."""
+    return lines.where(F.col("source_file").endswith(f"{period}.csv"))
+
+
 def snapshot_scan(lines: DataFrame) -> DataFrame:
     """Landed lines as monthly snapshot rows: period from the file name, header lines dropped,
     NA tokens as null; every other value kept exactly as published.
@@ -90,7 +84,7 @@ def snapshot_scan(lines: DataFrame) -> DataFrame:
     Columns: period, source_file, line_no, the 22 raw fields, extra_field. Lines of files
     without a period in their name are left out; repeated lines stay.
     """
-    body = spread(lines).join(F.broadcast(header_lines(lines)), ["source_file", "line_no"], "left_anti")
+    body = lines.join(header_lines(lines), ["source_file", "line_no"], "left_anti")
     period = period_from_name(F.col("source_file"))
     return body.filter(period.isNotNull()).select(
         period.alias("period"),
