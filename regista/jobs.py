@@ -420,11 +420,15 @@ def run_audit_log(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_record(spark: SparkSession, base: str) -> DataFrame:
     store, _ = _run_load(spark, base)
-    found = store.read_committed("quality")
-    if found is None:
-        ddl = "period int, null_share map<string,double>, invalid_key_rate double, unmapped map<string,array<string>>"
-        return spark.createDataFrame([], ddl)
-    return found.select("period", "null_share", "invalid_key_rate", "unmapped")
+    ddl = "period int, null_share map<string,double>, invalid_key_rate double, unmapped map<string,array<string>>, run_id long"
+    return store.read_committed("quality", ddl).drop("run_id")
+
+
+def quarantine_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected rows per period and reason, counted in the quarantine table that the monthly load writes."""
+    store, _ = _run_load(spark, base)
+    rows = store.read_committed("quarantine", "reason string, run_id long, period int")
+    return rows.groupBy("period", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def _lazy_counts(spark: SparkSession, base: str):

@@ -195,13 +195,13 @@ class HistoryStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def read_committed(self, name: str) -> DataFrame | None:
-        """Rows of a side table written by runs whose period was committed; None if it was never written."""
+    def read_committed(self, name: str, ddl: str) -> DataFrame:
+        """Rows of a side table (columns ``ddl``) written by runs whose period was committed."""
         if not self._exists(name):
-            return None
+            return self.spark.createDataFrame([], ddl)
         commits = self.commits()
         keys = [f"{c.period}/{c.run_id}" for c in commits]
-        df = self.spark.read.parquet(self.path(name))
+        df = self.spark.read.schema(ddl).parquet(self.path(name))
         return df.filter(F.concat_ws("/", F.col("period").cast("string"), F.col("run_id").cast("string")).isin(keys))
 
     def append_run(self, row: tuple) -> None:

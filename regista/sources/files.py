@@ -72,8 +72,9 @@ def pending_snapshots(lines: DataFrame, last_period: Column | int | None) -> Dat
 
 def snapshot_order(pending: DataFrame) -> DataFrame:
     """Load order of pending files: dense rank of period, oldest first, whatever the landing time."""
-    order = F.dense_rank().over(Window.orderBy("period"))
-    return pending.select("source_file", "period", "landed_at", order.cast("int").alias("load_order"))
+    order = F.dense_rank().over(Window.orderBy("period"))  # over one row for each month, not for each file
+    periods = pending.select("period").distinct().withColumn("load_order", order.cast("int"))
+    return pending.join(periods, "period").select("source_file", "period", "landed_at", "load_order")
 
 
 def late_file_report(lines: DataFrame) -> DataFrame:

@@ -76,6 +76,12 @@ def test_load_into_an_empty_history_and_a_month_without_rows(spark, folder):
     assert jobs.quality_record(spark, folder).count() >= 1
 
 
+def test_quarantine_counts_equal_the_rejected_rows(spark, folder):
+    expected = jobs.rejected_rows_quarantine(spark, folder).groupBy("period", "reason").count()
+    counts = sorted(map(tuple, jobs.quarantine_reason_counts(spark, folder).collect()))
+    assert counts == sorted(map(tuple, expected.collect())) and counts
+
+
 def test_staging_holds_only_changed_companies(spark, data_root, folder):
     changed = jobs.stamp_versions(spark, f"{data_root}/sf0.001").where("kind = 'changed'").drop("kind")
     staged = jobs.staging_overwrite(spark, f"{data_root}/sf0.001")
