@@ -2,10 +2,10 @@
 
 Documents with equal shingle sets form a class and are compared once. Classes meet in tiles:
 
-1. Sizes are cut into bands. Two linked sets differ in at most ``d`` shingles, where ``d``
-   follows from the band. Each set is dealt into more than ``d`` buckets by the shingles' hashes,
-   so linked sets have at least one bucket in common. Sets that share a bucket's content are
-   candidates; that loses no link, and unlike single shingles a whole bucket is rarely common.
+1. Each set is looked up by its rarest shingles, within its band of sizes. In any common order of
+   the shingles, linked sets share one among the first few of each, so that loses no link. Rare
+   ones come first, so passages that many documents quote seldom make candidates. The order comes
+   from a table of a fixed size; where it tells less, there are more candidates, never fewer links.
 2. Candidates that hang together go to one tile, large ones to a tile for each two of their
    blocks, so a tile has a bounded number of shingles.
 3. In a tile, sets of compatible size are compared by hashed bitmaps: the bits in which they
@@ -15,6 +15,8 @@ Documents with equal shingle sets form a class and are compared once. Classes me
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -30,6 +32,9 @@ SHINGLE = 3
 PERCENT = 90
 TILE_SHINGLES = 1_000_000
 BITMAP = 2048
+#: The table of frequencies has 2 ** TABLE_BITS counters, sent around in parts.
+TABLE_BITS = 23
+PART = 1 << 16
 
 
 def _bands(percent: int, up_to: int) -> np.ndarray:
@@ -55,60 +60,87 @@ def _shingles(texts: w.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[new], owner[new]
 
 
-def _buckets(keys: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the bucket contents by which each set is looked up, and the set each belongs to.
+def _counter(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(64 - TABLE_BITS)
+
+
+def _added(kind: type) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Adds up the same part of several tables, whose counters are of ``kind``."""
+
+    def add(tables: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(PART, np.uint64)
+        for counts in tables["counts"]:
+            total += np.frombuffer(counts, kind)
+        total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
+        return pd.DataFrame({"part": tables["part"].iloc[:1], "counts": [total.tobytes()]})
+
+    return add
+
+
+def shingle_frequencies(docs: DataFrame, size: int = SHINGLE) -> np.ndarray:
+    """In how many texts the shingles of each counter occur; the table's size is fixed."""
+
+    def count(batches):
+        found = np.zeros(1 << TABLE_BITS, np.uint32)
+        for batch in batches:
+            for texts in w.slices(batch.column(0)):
+                np.add.at(found, _counter(_shingles(texts, size)[0]), 1)
+        parts = np.minimum(found, np.iinfo(np.uint16).max).astype(np.uint16).reshape(-1, PART)
+        columns = [pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "counts"])
 
-    With ``spare`` buckets beyond ``d`` + 1, linked sets share more than ``spare`` buckets. A set
-    with no more than ``spare`` thin buckets (under two shingles) can therefore leave those out.
+    fields = "part int, counts binary"
+    tables = docs.select(F.col("text").cast("string")).mapInArrow(count, fields)
+    some = tables.groupBy("part", F.spark_partition_id() % 1000).applyInPandas(_added(np.uint16), fields)
+    out = np.zeros(((1 << TABLE_BITS) // PART, PART), np.uint32)
+    for row in some.groupBy("part").applyInPandas(_added(np.uint32), fields).toLocalIterator():
+        out[row["part"]] = np.frombuffer(row["counts"], np.uint32)
+    return out.reshape(-1)
+
+
+def _marks(
+    keys: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int, frequencies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The marks by which each set is looked up, and the set each belongs to.
+
+    A set of n shingles shares ``percent`` of them or more with a linked one. Leaving out one fewer
+    than that from the end of the order keeps a common shingle in both.
     """
+    order = np.lexsort((keys, frequencies[_counter(keys)], owner))
+    keys, owner = keys[order], owner[order]
+    first = np.concatenate([[0], np.cumsum(sizes)])
+    rare = np.arange(len(keys)) - first[owner] <= (sizes - -(-percent * sizes // 100))[owner]
+    keys, owner = keys[rare], owner[rare]
     bounds = _bands(percent, int(sizes.max(initial=0)))
     own = np.searchsorted(bounds, sizes, "right") - 1
-    hashes, sets = [], []
-    for step in (0, 1):
-        band = own + step
-        takes = (sizes > 0) & ((step == 0) | (100 * sizes >= percent * bounds[band]))
-        most = bounds[np.minimum(band + 1, len(bounds) - 1)] - 1
-        differ = 2 * most * (100 - percent) // (100 + percent)
-        spare = np.where(differ > 0, 1 + differ // 40, 0)
-        number = np.where(takes & (differ > 0), differ + 1 + spare, 0)
-        base = np.concatenate([[0], np.cumsum(number)])
-        used = number[owner] > 0
-        k, o = keys[used], owner[used]
-        place = base[o] + ((k >> np.uint64(32)) * number[o].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        sums = np.zeros(base[-1], np.uint64)
-        np.add.at(sums, place, w.mix(k))
-        filled = np.bincount(place, minlength=base[-1])
-        member = np.repeat(np.arange(len(sizes)), number)
-        thin = filled < 2
-        all_of = np.bincount(member[thin], minlength=len(sizes)) > spare
-        kept = ~thin | all_of[member]
-        label = (band[member].astype(np.uint64) << np.uint64(40)) + (np.arange(base[-1]) - base[member]).astype(np.uint64)
-        hashes.append(w.mix(sums + w.mix(label))[kept])
-        sets.append(member[kept])
-    return np.concatenate(hashes), np.concatenate(sets)
+    near_next = (100 * sizes >= percent * bounds[own + 1])[owner]
+    band = own[owner].astype(np.uint64)
+    marks = [w.mix(keys + w.mix(band + np.uint64(1))), w.mix(keys + w.mix(band + np.uint64(2)))[near_next]]
+    return np.concatenate(marks), np.concatenate([owner, owner[near_next]])
 
 
 def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles``, the set's 128-bit hash ``k1``, ``k2``, and its ``buckets``.
+    """``doc_id``, ``n_shingles``, the set's 128-bit hash ``k1``, ``k2``, and its ``marks``.
 
-    Copies in one Arrow batch get their buckets once: the others would only repeat them.
+    Linked sets have a mark in common. Copies in one Arrow batch get their marks once: the others would only repeat them.
     """
 
+    table = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, size))
+
     def compute(column: pa.Array) -> list[pa.Array]:
         seen: set[tuple[int, int]] = set()
         n, k1, k2, counts, values = [], [], [], [], []
         for texts in w.slices(column):
             keys, owner = _shingles(texts, size)
             sizes = np.bincount(owner, minlength=len(texts))
-            a, b = np.zeros((2, len(texts)), np.uint64)
-            np.add.at(a, owner, w.mix(keys))
-            np.add.at(b, owner, w.mix(keys ^ np.uint64(0x5851F42D4C957F2D)))
+            a = _set_sums(keys, owner, len(texts))
+            b = _set_sums(keys ^ np.uint64(0x5851F42D4C957F2D), owner, len(texts))
             new = np.zeros(len(texts), bool)
             for i, pair in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
                 new[i] = pair not in seen
                 seen.add(pair)
             first = new[owner]
-            found, member = _buckets(keys[first], owner[first], np.where(new, sizes, 0), percent)
+            found, member = _marks(keys[first], owner[first], np.where(new, sizes, 0), percent, table.value)
             order = np.argsort(member, kind="stable")
             n.append(sizes), k1.append(a), k2.append(b)
             counts.append(np.bincount(member, minlength=len(texts))), values.append(found[order])
@@ -120,7 +152,7 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
         ]
 
     fields = [StructField(c, LongType()) for c in ("n_shingles", "k1", "k2")]
-    return add_columns(docs, compute, [*fields, StructField("buckets", ArrayType(LongType()))], ["doc_id"])
+    return add_columns(docs, compute, [*fields, StructField("marks", ArrayType(LongType()))], ["doc_id"])
 
 
 def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -153,19 +185,31 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": keys[p], "b": keys[q]})
 
 
+def _set_sums(keys: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """A hash of each text's shingle set that doesn't depend on their order."""
+    sums = np.zeros(texts, np.uint64)
+    np.add.at(sums, owner, w.mix(keys))
+    return sums
+
+
 def _sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """``docs`` (``k1``, ``text``) with the sorted hashes of their shingles."""
+    """``k1`` and ``root`` of ``docs`` with the sorted hashes of the shingles of ``text``.
+
+    Where an id stands on several texts, only the text that ``k1`` was computed from counts.
+    """
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        out = []
+        out, sums = [], []
         for texts in w.slices(column):
             keys, owner = _shingles(texts, size)
             order = np.lexsort((keys, owner))
             counts = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
             out += np.split(keys[order].view(np.int64), counts)
-        return [pa.array(out, pa.list_(pa.int64()))]
+            sums += _set_sums(keys, owner, len(texts)).view(np.int64).tolist()
+        return [pa.array(out, pa.list_(pa.int64())), pa.array(sums, pa.int64())]
 
-    return add_columns(docs, compute, [StructField("shingles", ArrayType(LongType()))], ["k1", "root"])
+    fields = [StructField("shingles", ArrayType(LongType())), StructField("own", LongType())]
+    return add_columns(docs, compute, fields, ["k1", "root"]).where("own = k1").drop("own")
 
 
 def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, tile: int = TILE_SHINGLES) -> DataFrame:
@@ -178,15 +222,15 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     """
     sets = shingle_sets(docs, size, percent).checkpoint()
     classes = sets.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("smallest"))
-    rows = sets.select("k1", F.explode("buckets").alias("bucket")).alias("rows")
-    previous = F.expr("lag(k1) over (partition by bucket order by k1)")
-    near = rows.select("k1", previous.alias("other")).where("other < k1").distinct()
+    rows = sets.select("k1", F.explode("marks").alias("mark")).alias("rows")
+    smallest = F.expr("first(k1) over (partition by mark order by k1 rows between unbounded preceding and current row)")
+    near = rows.select("k1", smallest.alias("other")).where("other < k1").distinct()
     groups = connected_components(near).withColumnsRenamed({"node": "k1"})
 
     one_of = sets.join(groups, "k1").groupBy("k1", "root", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     blocks = one_of.groupBy("root").agg(F.ceil(F.sum("n_shingles") / tile).alias("blocks"))
-    texts = docs.select("doc_id", "text").join(one_of.select("doc_id", "k1", "root"), "doc_id")
-    members = _sets_of(texts, size).dropDuplicates(["k1"]).join(blocks, "root")
+    texts = docs.select("doc_id", "text").join(one_of.select("doc_id", "k1", "root"), "doc_id").distinct()
+    members = _sets_of(texts, size).join(blocks, "root")
     block = F.pmod(F.xxhash64("k1"), F.col("blocks"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("block"))
