@@ -15,6 +15,7 @@ Documents with equal shingle sets form a class and are compared once. Classes me
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -35,6 +36,8 @@ BITMAP = 2048
 #: The table of frequencies has 2 ** TABLE_BITS counters, sent around in parts.
 TABLE_BITS = 23
 PART = 1 << 16
+#: Up to this many candidates are broadcast to the texts (some 40 MB); more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _bands(percent: int, up_to: int) -> np.ndarray:
@@ -70,9 +73,9 @@ def _added(kind: type) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def add(tables: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(PART, np.uint64)
         for counts in tables["counts"]:
-            total += np.frombuffer(counts, kind)
+            total += np.frombuffer(zlib.decompress(counts), kind)
         total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
-        return pd.DataFrame({"part": tables["part"].iloc[:1], "counts": [total.tobytes()]})
+        return pd.DataFrame({"part": tables["part"].iloc[:1], "counts": [zlib.compress(total.tobytes(), 1)]})
 
     return add
 
@@ -86,7 +89,7 @@ def shingle_frequencies(docs: DataFrame, size: int = SHINGLE) -> np.ndarray:
             for texts in w.slices(batch.column(0)):
                 np.add.at(found, _counter(_shingles(texts, size)[0]), 1)
         parts = np.minimum(found, np.iinfo(np.uint16).max).astype(np.uint16).reshape(-1, PART)
-        columns = [pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())]
+        columns = [pa.array(range(len(parts)), pa.int32()), pa.array([zlib.compress(x.tobytes(), 1) for x in parts], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["part", "counts"])
 
     fields = "part int, counts binary"
@@ -94,7 +97,7 @@ def shingle_frequencies(docs: DataFrame, size: int = SHINGLE) -> np.ndarray:
     some = tables.groupBy("part", F.spark_partition_id() % 1000).applyInPandas(_added(np.uint16), fields)
     out = np.zeros(((1 << TABLE_BITS) // PART, PART), np.uint32)
     for row in some.groupBy("part").applyInPandas(_added(np.uint32), fields).toLocalIterator():
-        out[row["part"]] = np.frombuffer(row["counts"], np.uint32)
+        out[row["part"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
     return out.reshape(-1)
 
 
@@ -193,7 +196,7 @@ def _set_sums(keys: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """``k1`` and ``root`` of ``docs`` with the sorted hashes of the shingles of ``text``.
+    """``k1``, ``root`` and ``blocks`` of ``docs`` with the sorted hashes of the shingles of ``text``.
 
     Where an id stands on several texts, only the text that ``k1`` was computed from counts.
     """
@@ -209,7 +212,7 @@ def _sets_of(docs: DataFrame, size: int) -> DataFrame:
         return [pa.array(out, pa.list_(pa.int64())), pa.array(sums, pa.int64())]
 
     fields = [StructField("shingles", ArrayType(LongType())), StructField("own", LongType())]
-    return add_columns(docs, compute, fields, ["k1", "root"]).where("own = k1").drop("own")
+    return add_columns(docs, compute, fields, ["k1", "root", "blocks"]).where("own = k1").drop("own")
 
 
 def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, tile: int = TILE_SHINGLES) -> DataFrame:
@@ -229,8 +232,10 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
 
     one_of = sets.join(groups, "k1").groupBy("k1", "root", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     blocks = one_of.groupBy("root").agg(F.ceil(F.sum("n_shingles") / tile).alias("blocks"))
-    texts = docs.select("doc_id", "text").join(one_of.select("doc_id", "k1", "root"), "doc_id").distinct()
-    members = _sets_of(texts, size).join(blocks, "root")
+    chosen = one_of.join(blocks, "root").select("doc_id", "k1", "root", "blocks").checkpoint()
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    members = _sets_of(docs.select("doc_id", "text").join(chosen, "doc_id").distinct(), size)
     block = F.pmod(F.xxhash64("k1"), F.col("blocks"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("block"))
