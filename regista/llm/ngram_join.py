@@ -2,10 +2,11 @@
 
 Documents with equal shingle sets form a class and are compared once. Classes meet in tiles:
 
-1. Each set is looked up by its rarest shingles, within its band of sizes. In any common order of
-   the shingles, linked sets share one among the first few of each, so that loses no link. Rare
-   ones come first, so passages that many documents quote seldom make candidates. The order comes
-   from a table of a fixed size; where it tells less, there are more candidates, never fewer links.
+1. Sets are looked up within their band of sizes, in one of two ways that lose no link. From
+   ``BUCKETS_FROM`` percent on, sets are dealt into more buckets than linked ones can differ in, so
+   these have a whole bucket in common. Below it a bucket would hold too few shingles to tell texts
+   apart. There, sets are looked up by their rarest shingles: in any common order, linked sets share
+   one among the first few of each. The order comes from a table of frequencies of a fixed size.
 2. Candidates that hang together go to one tile, large ones to a tile for each two of their
    blocks, so a tile has a bounded number of shingles.
 3. In a tile, sets of compatible size are compared by hashed bitmaps: the bits in which they
@@ -33,6 +34,7 @@ SHINGLE = 3
 PERCENT = 90
 TILE_SHINGLES = 1_000_000
 BITMAP = 2048
+BUCKETS_FROM = 90
 #: The table of frequencies has 2 ** TABLE_BITS counters, sent around in parts.
 TABLE_BITS = 23
 PART = 1 << 16
@@ -63,6 +65,39 @@ def _shingles(texts: w.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[new], owner[new]
 
 
+def _buckets(keys: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the bucket contents by which each set is looked up, and the set each belongs to.
+
+    With ``spare`` buckets beyond ``d`` + 1, linked sets share more than ``spare`` buckets. A set
+    with no more than ``spare`` thin buckets (under two shingles) can therefore leave those out.
+    """
+    bounds = _bands(percent, int(sizes.max(initial=0)))
+    own = np.searchsorted(bounds, sizes, "right") - 1
+    hashes, sets = [], []
+    for step in (0, 1):
+        band = own + step
+        takes = (sizes > 0) & ((step == 0) | (100 * sizes >= percent * bounds[band]))
+        most = bounds[np.minimum(band + 1, len(bounds) - 1)] - 1
+        differ = 2 * most * (100 - percent) // (100 + percent)
+        spare = np.where(differ > 0, 1 + differ // 40, 0)
+        number = np.where(takes & (differ > 0), differ + 1 + spare, 0)
+        base = np.concatenate([[0], np.cumsum(number)])
+        used = number[owner] > 0
+        k, o = keys[used], owner[used]
+        place = base[o] + ((k >> np.uint64(32)) * number[o].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        sums = np.zeros(base[-1], np.uint64)
+        np.add.at(sums, place, w.mix(k))
+        filled = np.bincount(place, minlength=base[-1])
+        member = np.repeat(np.arange(len(sizes)), number)
+        thin = filled < 2
+        all_of = np.bincount(member[thin], minlength=len(sizes)) > spare
+        kept = ~thin | all_of[member]
+        label = (band[member].astype(np.uint64) << np.uint64(40)) + (np.arange(base[-1]) - base[member]).astype(np.uint64)
+        hashes.append(w.mix(sums + w.mix(label))[kept])
+        sets.append(member[kept])
+    return np.concatenate(hashes), np.concatenate(sets)
+
+
 def _counter(keys: np.ndarray) -> np.ndarray:
     return keys >> np.uint64(64 - TABLE_BITS)
 
@@ -128,7 +163,9 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
     Linked sets have a mark in common. Copies in one Arrow batch get their marks once: the others would only repeat them.
     """
 
-    table = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, size))
+    table = None
+    if percent < BUCKETS_FROM:
+        table = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, size))
 
     def compute(column: pa.Array) -> list[pa.Array]:
         seen: set[tuple[int, int]] = set()
@@ -143,7 +180,8 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
                 new[i] = pair not in seen
                 seen.add(pair)
             first = new[owner]
-            found, member = _marks(keys[first], owner[first], np.where(new, sizes, 0), percent, table.value)
+            sets = keys[first], owner[first], np.where(new, sizes, 0), percent
+            found, member = _buckets(*sets) if table is None else _marks(*sets, table.value)
             order = np.argsort(member, kind="stable")
             n.append(sizes), k1.append(a), k2.append(b)
             counts.append(np.bincount(member, minlength=len(texts))), values.append(found[order])

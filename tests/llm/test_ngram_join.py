@@ -45,6 +45,12 @@ def test_equals_comparing_every_pair(spark):
     assert sorted(map(tuple, linked_documents(docs, tile=300).collect())) == expected
 
 
+def test_lower_similarity_equals_comparing_every_pair(spark):
+    rows = near_copies(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, linked_documents(docs, 5, 80).collect())) == brute_force(rows, 5, 80)
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = sorted(map(tuple, linked_documents(odd_docs).collect()), key=str)
     assert found == sorted(
