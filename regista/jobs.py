@@ -418,6 +418,12 @@ def run_audit_log(spark: SparkSession, base: str) -> DataFrame:
     return store.audit().filter(F.col("step_name") != "import").select("period", "step_num", "step_name", "status", "n_rows")
 
 
+def load_run_record(spark: SparkSession, base: str) -> DataFrame:
+    """Run the monthly load once; what it logs about itself: files taken, first and last period, and what stopped it."""
+    store, _ = _run_load(spark, base)
+    return store.runs()
+
+
 def quality_record(spark: SparkSession, base: str) -> DataFrame:
     store, _ = _run_load(spark, base)
     ddl = "period int, null_share map<string,double>, invalid_key_rate double, unmapped map<string,array<string>>, run_id long"

@@ -29,7 +29,7 @@ from regista.operators.versions import walk_periods
 from regista.plans.load import LoadPlan, RegisterInputs, last_loaded, next_run_id, plan_load, run_id_column
 from regista.plans.metrics import COUNTS, quality_records, walked_counts
 from regista.sinks.store import HistoryStore
-from regista.sources.files import period_validation
+from regista.sources.files import pending_snapshots, period_validation
 from regista.sources.snapshots import snapshot_scan
 
 STEPS = ["read", "clean", "filter", "encode", "diff", "insert", "update", "finish"]
@@ -141,12 +141,23 @@ def run_monthly_load(
         store.write_labeled(current_registry_labeled(store.read(), lookup_tables), done.period, done.run_id)
     if plan.rejected is not None:
         store.append_audit([(first_id + len(plan.periods), plan.rejected, 1, "read", "ERROR", None)])
-    status = "OK" if plan.periods else "Sin actualizaciones"
-    end = plan.periods[-1] if plan.periods else last.period
-    store.append_run((first_id, feed, run_ts, status, last.period, end, [], None, None))
+    start = last.period or None
+    taken = pending_files(inputs.lines, start, only_period)
+    end = plan.periods[-1] if plan.periods else start
+    error = (None, None) if plan.rejected is None else ("read", f"period {plan.rejected} has rejected files")
+    store.append_run((first_id, feed, run_ts, "OK" if taken else "Sin actualizaciones", start, end, taken, *error))
     return result
 
 
+def pending_files(lines: DataFrame, last_period: int | None, only_period: int | None = None) -> list[str]:
+    """Names of the files a run takes, applied or not, by period and name."""
+    pending = pending_snapshots(lines, last_period)
+    if only_period is not None:
+        pending = pending.filter(F.col("period") == only_period)
+    rows = pending.select("period", "source_file").distinct().collect()
+    return [name for _, name in sorted((r["period"], r["source_file"]) for r in rows)]
+
+
 def single_period_plan(lines: DataFrame, period: int, last_period: int | None) -> LoadPlan:
     """Plan applying one period, or nothing when it was already loaded, never landed or is rejected."""
     if last_period is not None and period <= last_period:

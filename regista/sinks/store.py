@@ -195,22 +195,24 @@ class HistoryStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def read_committed(self, name: str, ddl: str) -> DataFrame:
-        """Rows of a side table (columns ``ddl``) written by runs whose period was committed."""
+    def read_table(self, name: str, ddl: str) -> DataFrame:
+        """All rows of a side table (columns ``ddl``); none if nothing was written yet."""
         if not self._exists(name):
             return self.spark.createDataFrame([], ddl)
+        return self.spark.read.schema(ddl).parquet(self.path(name))
+
+    def read_committed(self, name: str, ddl: str) -> DataFrame:
+        """Rows of a side table (columns ``ddl``) written by runs whose period was committed."""
         commits = self.commits()
         keys = [f"{c.period}/{c.run_id}" for c in commits]
-        df = self.spark.read.schema(ddl).parquet(self.path(name))
+        df = self.read_table(name, ddl)
         return df.filter(F.concat_ws("/", F.col("period").cast("string"), F.col("run_id").cast("string")).isin(keys))
 
     def append_run(self, row: tuple) -> None:
         self.spark.createDataFrame([row], RUNS_DDL).coalesce(1).write.mode("append").parquet(self.path("runs"))
 
     def runs(self) -> DataFrame:
-        if not self._exists("runs"):
-            return self.spark.createDataFrame([], RUNS_DDL)
-        return self.spark.read.schema(RUNS_DDL).parquet(self.path("runs"))
+        return self.read_table("runs", RUNS_DDL)
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write an intermediate result once under ``work/`` and read it back, cutting lineage
