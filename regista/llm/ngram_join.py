@@ -43,11 +43,15 @@ BROADCAST_ROWS = 1_000_000
 
 
 def _bands(percent: int, up_to: int) -> np.ndarray:
-    """The smallest set size of each band, past ``up_to``; linked sets are at most one band apart."""
+    """The smallest set size of each band, to the second one past ``up_to``.
+
+    Linked sets are at most one band apart. A limit never depends on ``up_to``, so that sets of
+    different slices agree on it.
+    """
     bounds = [1]
-    while bounds[-1] <= up_to:
+    while len(bounds) < 2 or bounds[-2] <= up_to:
         bounds.append(max(bounds[-1] + 1, -(-120 * bounds[-1] // percent)))
-    return np.array([*bounds, bounds[-1] * 2])
+    return np.array(bounds)
 
 
 def _shingles(texts: w.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +81,7 @@ def _buckets(keys: np.ndarray, owner: np.ndarray, sizes: np.ndarray, percent: in
     for step in (0, 1):
         band = own + step
         takes = (sizes > 0) & ((step == 0) | (100 * sizes >= percent * bounds[band]))
-        most = bounds[np.minimum(band + 1, len(bounds) - 1)] - 1
+        most = bounds[band + 1] - 1
         differ = 2 * most * (100 - percent) // (100 + percent)
         spare = np.where(differ > 0, 1 + differ // 40, 0)
         number = np.where(takes & (differ > 0), differ + 1 + spare, 0)

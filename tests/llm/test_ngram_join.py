@@ -51,6 +51,14 @@ def test_lower_similarity_equals_comparing_every_pair(spark):
     assert sorted(map(tuple, linked_documents(docs, 5, 80).collect())) == brute_force(rows, 5, 80)
 
 
+def test_links_across_bands_of_sizes_from_other_partitions(spark):
+    """1150 and 1170 shingles, 1140 of them in both: each text alone in its partition, on two sides of a limit."""
+    shared = " ".join(f"w{i}" for i in range(1142))
+    rows = [(k, f"{shared} " + " ".join(f"{k}x{i}" for i in range(own))) for k, own in ((0, 10), (1, 30))]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    assert sorted(map(tuple, linked_documents(docs).collect())) == [(0, 1150, 0), (1, 1170, 0)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = sorted(map(tuple, linked_documents(odd_docs).collect()), key=str)
     assert found == sorted(
