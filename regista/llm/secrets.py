@@ -87,20 +87,33 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def _outside(start: int, end: int, spans: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of ``start`` to ``end`` without ``spans``, which are sorted by start."""
+    for _, a, b in spans:
+        if a < end and start < b:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start; known formats come first at the same start.
 
-    A random string that touches a known secret is part of it and not reported again.
+    Known secrets are cut out of longer strings, and what is left on either side is judged by itself.
     """
     if not text:
         return []
-    known = known_secrets(text)
+    known = sorted(known_secrets(text), key=lambda x: x[1])
     found = list(known)
     for m in CANDIDATE.finditer(text):
-        if any(p.fullmatch(m[0]) for p in ALLOWED) or any(a < m.end() and m.start() < b for _, a, b in known):
-            continue
-        kind = next(c for c in CLASSES if c.members.fullmatch(m[0]))
-        found += [(kind.name, m.start() + a, m.start() + b) for a, b in random_spans(m[0], kind.window, kind.bits)]
+        for start, end in _outside(*m.span(), known):
+            part = text[start:end]
+            if any(p.fullmatch(part) for p in ALLOWED):
+                continue
+            kind = next(c for c in CLASSES if c.members.fullmatch(part))
+            found += [(kind.name, start + a, start + b) for a, b in random_spans(part, kind.window, kind.bits)]
     return sorted(found, key=lambda x: x[1])
 
 
