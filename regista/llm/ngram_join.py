@@ -11,7 +11,7 @@ Documents with equal shingle sets form a class and are compared once. Classes me
    blocks, so a tile has a bounded number of shingles.
 3. In a tile, sets of compatible size are compared by hashed bitmaps: the bits in which they
    differ bound the overlap from above. Only pairs within the bound are intersected exactly, and
-   only while they aren't already connected.
+   for groups only while they aren't already connected.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -200,8 +200,8 @@ def shingle_sets(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -
     return add_columns(docs, compute, [*fields, StructField("marks", ArrayType(LongType()))], ["doc_id"])
 
 
-def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links that connect all linked sets of a tile, at most one fewer than there are sets."""
+def _links(tile: pd.DataFrame, percent: int, every: bool = False) -> pd.DataFrame:
+    """Links that connect all linked sets of a tile, at most one fewer than there are sets; or ``every`` link."""
     tile = tile.assign(n=tile["shingles"].map(len)).sort_values(["n", "k1"], ignore_index=True)
     sets, sizes = [np.asarray(x) for x in tile["shingles"]], tile["n"].to_numpy()
     bits = np.zeros((len(sets), BITMAP), np.uint8)
@@ -210,7 +210,7 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     bits = np.packbits(bits, axis=1).view(np.uint64)
     left, pairs = np.ones(len(sets), bool), []
     for start in range(len(sets)):
-        reached = [start] if left[start] else []
+        reached = [start] if every or left[start] else []
         left[start] = False
         while reached:
             p = reached.pop()
@@ -222,9 +222,10 @@ def _links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
             for q in near[100 * most >= percent * (total - most)]:
                 shared = len(np.intersect1d(sets[p], sets[q], assume_unique=True))
                 if 100 * shared >= percent * (sizes[p] + sizes[q] - shared):
-                    left[q] = False
-                    reached.append(q)
                     pairs.append((p, q))
+                    if not every:
+                        left[q] = False
+                        reached.append(q)
     keys = tile["k1"].to_numpy()
     p, q = np.array(pairs, np.int64).reshape(-1, 2).T
     return pd.DataFrame({"a": keys[p], "b": keys[q]})
@@ -257,16 +258,13 @@ def _sets_of(docs: DataFrame, size: int) -> DataFrame:
     return add_columns(docs, compute, fields, ["k1", "root", "blocks"]).where("own = k1").drop("own")
 
 
-def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, tile: int = TILE_SHINGLES) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+def _classes(sets: DataFrame) -> DataFrame:
+    """The smallest id of the documents with each set."""
+    return sets.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("smallest"))
 
-    Two documents link when their sets of distinct ``size``-word shingles, ASCII letters lower-cased,
-    have a Jaccard similarity of ``percent`` or more. ``component_id`` is the smallest id that links
-    reach. A text of fewer words has one shingle, all of it. Null and empty texts, and texts of
-    white space, have none and are linked with nothing. Repeated rows are copies of each other.
-    """
-    sets = shingle_sets(docs, size, percent).checkpoint()
-    classes = sets.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("smallest"))
+
+def _tiles(docs: DataFrame, sets: DataFrame, size: int, tile: int) -> GroupedData:
+    """``k1`` and ``shingles`` of all candidates, so grouped that any two that hang together meet."""
     rows = sets.select("k1", F.explode("marks").alias("mark")).alias("rows")
     smallest = F.expr("first(k1) over (partition by mark order by k1 rows between unbounded preceding and current row)")
     near = rows.select("k1", smallest.alias("other")).where("other < k1").distinct()
@@ -283,17 +281,42 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
         F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("block"))
     )
     tiles = members.withColumn("block", block).withColumn("other", F.explode(others))
-    tiles = tiles.groupBy("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    links = tiles.applyInPandas(lambda pdf: _links(pdf, percent), "a long, b long")
+    return tiles.groupBy("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
+def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, tile: int = TILE_SHINGLES) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
+
+    Two documents link when their sets of distinct ``size``-word shingles, ASCII letters lower-cased,
+    have a Jaccard similarity of ``percent`` or more. ``component_id`` is the smallest id that links
+    reach. A text of fewer words has one shingle, all of it. Null and empty texts, and texts of
+    white space, have none and are linked with nothing. Repeated rows are copies of each other.
+    """
+    sets = shingle_sets(docs, size, percent).checkpoint()
+    links = _tiles(docs, sets, size, tile).applyInPandas(lambda pdf: _links(pdf, percent), "a long, b long")
 
     roots = connected_components(links).withColumnsRenamed({"node": "k1"})
-    linked = classes.join(roots, "k1", "left").withColumn("root", F.coalesce("root", "k1"))
+    linked = _classes(sets).join(roots, "k1", "left").withColumn("root", F.coalesce("root", "k1"))
     smallest = linked.groupBy("root").agg(F.min("smallest").alias("component_id"))
     found = linked.join(smallest, "root").select("k1", "k2", "component_id")
     out = sets.select("doc_id", "n_shingles", "k1", "k2").join(found, ["k1", "k2"], "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def document_links(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, tile: int = TILE_SHINGLES) -> DataFrame:
+    """``doc_id`` and ``other_id`` for every link between two documents with different shingle sets.
+
+    Links are those of :func:`linked_documents`. Documents with equal sets have the same links, which
+    are given once, for the smallest id. Their number grows with the square of a group's size.
+    """
+    sets = shingle_sets(docs, size, percent).checkpoint()
+    links = _tiles(docs, sets, size, tile).applyInPandas(lambda pdf: _links(pdf, percent, every=True), "a long, b long").distinct()
+    ids = _classes(sets)
+    links = links.join(ids.select(F.col("k1").alias("a"), F.col("smallest").alias("one")), "a")
+    links = links.join(ids.select(F.col("k1").alias("b"), F.col("smallest").alias("two")), "b")
+    return links.select(F.least("one", "two").alias("doc_id"), F.greatest("one", "two").alias("other_id"))
+
+
 def without_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each linked group, the one with the smallest id.
 

@@ -1,16 +1,19 @@
 """The shingle join against a comparison of every pair."""
 
+import itertools
 import random
 import re
 
-from regista.llm.ngram_join import linked_documents, without_near_duplicates
+from regista.llm.ngram_join import document_links, linked_documents, without_near_duplicates
+
+
+def shingles(text, size=3):
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    return frozenset(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
 def brute_force(rows, size=3, percent=90):
-    sets = []
-    for _, text in rows:
-        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
+    sets = [shingles(text, size) for _, text in rows]
     root = list(range(len(rows)))
     for _ in rows:
         for i, a in enumerate(sets):
@@ -45,6 +48,20 @@ def test_equals_comparing_every_pair(spark):
     assert sorted(map(tuple, linked_documents(docs, tile=300).collect())) == expected
 
 
+def test_every_link_between_different_sets(spark):
+    base = " ".join(f"v{i}" for i in range(59))
+    rows = near_copies(3) + [(1000 + i, f"{base} last{i}") for i in range(6)]
+    smallest = {}
+    for i, text in sorted(rows):
+        smallest.setdefault(shingles(text), i)
+    pairs = itertools.combinations(smallest.items(), 2)
+    expected = sorted((i, j) for (a, i), (b, j) in pairs if 100 * len(a & b) >= 90 * len(a | b))
+    assert len(expected) > len({i for pair in expected for i in pair})
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, document_links(docs).collect())) == expected
+    assert sorted(map(tuple, document_links(docs, tile=300).collect())) == expected
+
+
 def test_lower_similarity_equals_comparing_every_pair(spark):
     rows = near_copies(5)
     docs = spark.createDataFrame(rows, "doc_id long, text string")
