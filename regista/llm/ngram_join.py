@@ -263,12 +263,20 @@ def _classes(sets: DataFrame) -> DataFrame:
     return sets.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("smallest"))
 
 
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """Each set ``k1`` with the smallest ``other`` set of each of its marks.
+
+    Very many sets can have the same mark. The smallest is found by an aggregation, which combines
+    rows before they are shuffled, and joined back, which Spark can split among tasks.
+    """
+    rows = sets.select("k1", F.explode("marks").alias("mark"))
+    shared = rows.groupBy("mark").agg(F.min("k1").alias("other"), F.max("k1").alias("last")).where("other < last")
+    return rows.join(shared, "mark").where("other < k1").select("k1", "other").distinct()
+
+
 def _tiles(docs: DataFrame, sets: DataFrame, size: int, tile: int) -> GroupedData:
     """``k1`` and ``shingles`` of all candidates, so grouped that any two that hang together meet."""
-    rows = sets.select("k1", F.explode("marks").alias("mark")).alias("rows")
-    smallest = F.expr("first(k1) over (partition by mark order by k1 rows between unbounded preceding and current row)")
-    near = rows.select("k1", smallest.alias("other")).where("other < k1").distinct()
-    groups = connected_components(near).withColumnsRenamed({"node": "k1"})
+    groups = connected_components(_neighbours(sets)).withColumnsRenamed({"node": "k1"})
 
     one_of = sets.join(groups, "k1").groupBy("k1", "root", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     blocks = one_of.groupBy("root").agg(F.ceil(F.sum("n_shingles") / tile).alias("blocks"))

@@ -4,7 +4,7 @@ import itertools
 import random
 import re
 
-from regista.llm.ngram_join import document_links, linked_documents, without_near_duplicates
+from regista.llm.ngram_join import _neighbours, document_links, linked_documents, without_near_duplicates
 
 
 def shingles(text, size=3):
@@ -76,6 +76,13 @@ def test_links_across_bands_of_sizes_from_other_partitions(spark):
     assert sorted(map(tuple, linked_documents(docs).collect())) == [(0, 1150, 0), (1, 1170, 0)]
 
 
+def test_a_mark_of_very_many_sets_is_never_sorted_in_one_task(spark):
+    sets = spark.range(500).selectExpr("id as k1", "array(-1L, id div 2, id + 1000) as marks")
+    near = _neighbours(sets)
+    assert sorted(map(tuple, near.collect())) == sorted({(k, 0) for k in range(1, 500)} | {(k, k - 1) for k in range(1, 500, 2)})
+    assert "Window" not in near._jdf.queryExecution().toString()
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = sorted(map(tuple, linked_documents(odd_docs).collect()), key=str)
     assert found == sorted(
