@@ -112,11 +112,11 @@ def run_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
 # --- periods -----------------------------------------------------------------------------------
 
 def _landed_periods(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.landed_files(_lines(spark, base)).filter(F.col("period").isNotNull()).select("period").distinct()
+    return snapshots.file_facts(_lines(spark, base)).filter(F.col("period").isNotNull()).select("period").distinct()
 
 
 def period_from_name(spark: SparkSession, base: str) -> DataFrame:
-    return snapshots.landed_files(_lines(spark, base)).select("source_file", "period")
+    return snapshots.file_facts(_lines(spark, base)).select("source_file", "period")
 
 
 def period_shift_job(spark: SparkSession, base: str) -> DataFrame:
@@ -222,6 +222,10 @@ def unmapped_label_trend(spark: SparkSession, base: str) -> DataFrame:
     return encode.unmapped_label_trend(clean.valid_key_filter(_cleaned(spark, base)), _lookups(spark, base))
 
 
+def lookup_gap_proposals(spark: SparkSession, base: str) -> DataFrame:
+    return encode.lookup_gap_proposals(clean.valid_key_filter(_cleaned(spark, base)), _lookups(spark, base))
+
+
 # --- quality -----------------------------------------------------------------------------------
 
 def null_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -351,7 +355,7 @@ def incorporations_by_month(spark: SparkSession, base: str) -> DataFrame:
 
 def current_registry_labeled(spark: SparkSession, base: str) -> DataFrame:
     """Run the monthly load, which replaces the labelled current register on every load; read it."""
-    store, _ = _run_load(spark, base, lookup_tables=lookups.read_lookups(spark, base))
+    store, _ = _run_load(spark, base)
     return store.read_labeled()
 
 
@@ -415,7 +419,7 @@ def monthly_registry_load(spark: SparkSession, base: str) -> DataFrame:
 
 def run_audit_log(spark: SparkSession, base: str) -> DataFrame:
     store, _ = _run_load(spark, base)
-    return store.audit().filter(F.col("step_name") != "import").select("period", "step_num", "step_name", "status", "n_rows")
+    return store.audit().filter("step_num > 0").select("period", "step_num", "step_name", "status", "n_rows")
 
 
 def load_run_record(spark: SparkSession, base: str) -> DataFrame:
@@ -437,6 +441,46 @@ def quarantine_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return rows.groupBy("period", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def history_change_feed(spark: SparkSession, base: str) -> DataFrame:
+    """What each period of the monthly load inserted and closed, for copies of the history kept elsewhere."""
+    store, _ = _run_load(spark, base)
+    return store.change_feed()
+
+
+def history_rollback(spark: SparkSession, base: str, period: int = 202012) -> DataFrame:
+    """Run the monthly load, undo every month after ``period``, and read the history back."""
+    from regista.plans.maintenance import roll_back
+    store, _ = _run_load(spark, base)
+    roll_back(store, period)
+    return store.read()
+
+
+def history_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Store the history, mend its broken chains of versions, and read it back."""
+    from regista.plans.maintenance import repair_history
+    store = _new_store(spark, "register-store")
+    history = _history(spark, base)
+    store.import_history(history, history.agg(F.max("cd_periodo_proceso")).first()[0] or 0)
+    repair_history(store)
+    return store.read()
+
+
+def archive_to_history(spark: SparkSession, base: str, last_period: int = 202110) -> DataFrame:
+    """Continue a history loaded through ``last_period`` from the publisher's archives, as no landed file is pending."""
+    from regista.layout import LANDED_DDL
+    from regista.plans.archives import load_from_archives
+    from regista.sinks.store import RUNS_DDL
+    tables = lookups.read_lookups(spark, base)
+    inputs = load.RegisterInputs(
+        lines=spark.createDataFrame([], LANDED_DDL), history=_history(spark, base),
+        lookups=lookups.lookup_scan(tables), runs=spark.createDataFrame([], RUNS_DDL), lookup_tables=tables,
+    )
+    store = _new_store(spark, "register-store")
+    store.import_history(inputs.history, last_period)
+    load_from_archives(store, inputs, read_table(spark, base, "portal_pages"), read_table(spark, base, "portal_archives"))
+    return store.read()
+
+
 def _lazy_counts(spark: SparkSession, base: str):
     """Per-period counts of the monthly load from one walk of the pending periods."""
     from regista.plans.metrics import walked_counts

@@ -147,4 +147,5 @@ HISTORY_DDL = (
     "fh_fin_registro DATE, cd_log_proceso BIGINT, cd_periodo_proceso INT"
 )
 
-RAW_DDL = ", ".join(f"{c} STRING" for c in RAW_FIELDS)
+# Landed snapshot lines, as every source hands them to the load.
+LANDED_DDL = "source_file STRING, landed_at TIMESTAMP, line_no BIGINT, " + ", ".join(f"{c} STRING" for c in [*RAW_FIELDS, EXTRA_FIELD])

@@ -6,6 +6,7 @@ states), not by the data, so they are broadcast and every encode is a map-side h
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,3 +72,35 @@ def unmapped_label_trend(valid: DataFrame, lookups: DataFrame) -> DataFrame:
         F.count_distinct("period").alias("n_periods"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def folded_label():
+    """A function of a label column: the label without case, accents and extra white space.
+
+    Spark has no Unicode normalisation, so this is a pandas UDF; callers apply it to distinct
+    labels only. Accents are all combining marks after canonical decomposition.
+    """
+    def fold(labels: pd.Series) -> pd.Series:
+        import unicodedata
+        bare = lambda t: "".join(c for c in unicodedata.normalize("NFD", t) if unicodedata.category(c)[0] != "M")
+        return labels.map(lambda t: None if t is None else " ".join(bare(bare(t).lower()).split()))
+    return F.pandas_udf(fold, "string")
+
+
+def lookup_gap_proposals(valid: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each label that no lookup knows, the code already stored under another spelling, or none.
+
+    Columns: lookup, label, n_values (how often valid rows hold it in any column of that lookup),
+    known_label and code, both null when the label needs a new code. Spellings match when they differ
+    only in case, accents and white space; of several entries the highest code counts.
+    """
+    fold = folded_label()
+    lookup_of = F.create_map(*[F.lit(x) for column, (lookup, _) in ENCODED_COLUMNS.items() for x in (column, lookup)])
+    gaps = unmapped_labels(encode_labels(valid, lookups), lookups)
+    counted = gaps.groupBy(lookup_of[F.col("column_name")].alias("lookup"), "label").agg(F.count(F.lit(1)).alias("n_values"))
+    known = lookups.withColumn("folded", fold("label")).groupBy("lookup", "folded").agg(
+        F.max(F.struct("code", F.col("label").alias("known_label"))).alias("k")
+    )
+    return counted.withColumn("folded", fold("label")).join(F.broadcast(known), ["lookup", "folded"], "left").select(
+        "lookup", "label", "n_values", "k.known_label", "k.code"
+    )

@@ -156,29 +156,6 @@ def classify_periods(incoming: DataFrame, history: DataFrame) -> DataFrame:
     return joined.withColumn("kind", kind).withColumn("is_first", prev.isNull()).drop("open_min", "open_max")
 
 
-def versions_from_classified(classified: DataFrame, run_id: Column) -> DataFrame:
-    """Version rows for every new or changed record, with intervals chained per company.
-
-    Adds ``kind`` and ``closes_rows`` (open rows this version closes) for counting.
-    """
-    versions = classified.filter(F.col("kind") != "same")
-    start = F.when(F.col("kind") == "new", F.lit(FIRST_START)).otherwise(month_start(F.col("period")))
-    by_key = Window.partitionBy(KEY).orderBy("period")
-    stamped = versions.withColumn(START, start)
-    first_version = F.row_number().over(by_key) == 1
-    return stamped.select(
-        *BUSINESS_COLUMNS,
-        START,
-        F.coalesce(F.date_sub(F.lead(START).over(by_key), 1), F.lit(OPEN_END)).alias(END),
-        run_id.cast("long").alias(RUN),
-        F.col("period").cast("int").alias(PERIOD),
-        "kind",
-        F.when(F.col("kind") == "changed", F.when(first_version, F.col("n_open")).otherwise(F.lit(1)))
-        .otherwise(F.lit(0)).cast("long").alias("closes_rows"),
-        first_version.alias("first_version"),
-    )
-
-
 def walk_periods(incoming: DataFrame, history: DataFrame) -> DataFrame:
     """Stored open rows and incoming records of many periods, walked per company in period order.
 

@@ -19,7 +19,7 @@ from regista.operators.versions import apply_periods
 from regista.sources.files import period_validation
 from regista.sources.lookups import lookup_scan, read_lookups
 from regista.sources.runs import last_period_of
-from regista.sources.snapshots import snapshot_scan
+from regista.sources.snapshots import file_facts, snapshot_scan
 from regista.sources.tables import read_table
 
 # Run ids of loads computed without a run log start here, offset by the period's load order.
@@ -34,14 +34,18 @@ class RegisterInputs:
     history: DataFrame
     lookups: DataFrame
     runs: DataFrame
+    #: The lookups as stored, by name; with them a load publishes the register with labels.
+    lookup_tables: dict[str, DataFrame] | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, base: str) -> "RegisterInputs":
+        tables = read_lookups(spark, base)
         return cls(
             lines=read_table(spark, base, "registry_rows"),
             history=read_table(spark, base, "registry_history"),
-            lookups=lookup_scan(read_lookups(spark, base)),
+            lookups=lookup_scan(tables),
             runs=read_table(spark, base, "load_runs"),
+            lookup_tables=tables,
         )
 
 
@@ -67,28 +71,33 @@ class LoadPlan:
 
 
 def plan_load(lines: DataFrame, last_period: int | None) -> LoadPlan:
-    """Pending periods after ``last_period``, oldest first, up to the first rejected one.
+    """Pending periods of landed lines after ``last_period``; see ``plan_files``."""
+    return plan_files(file_facts(lines), last_period)
 
-    One row per landed period comes back to the driver; landing order never matters.
+
+def plan_files(files: DataFrame, last_period: int | None, only_period: int | None = None) -> LoadPlan:
+    """Pending periods of landed files after ``last_period``, oldest first, up to the first rejected one.
+
+    ``files`` is a ``file_facts`` table; one row per landed period comes back to the driver.
+    Landing order never matters. ``only_period`` leaves all other periods out.
     """
-    table = period_validation(lines)
-    if last_period is not None:
-        table = table.filter(F.col("period") > last_period)
-    rows = sorted((r["period"], r["period_ok"]) for r in table.select("period", "period_ok").collect())
+    table = period_validation(files).filter(F.col("period") > (last_period or 0))
+    if only_period is not None:
+        table = table.filter(F.col("period") == only_period)
     periods: list[int] = []
-    for period, ok in rows:
+    for period, ok in sorted((r["period"], r["period_ok"]) for r in table.collect()):
         if not ok:
             return LoadPlan(periods, period)
         periods.append(period)
     return LoadPlan(periods, None)
 
 
-def run_id_column(run_ids: dict[int, int]) -> Column:
-    """Expression mapping ``period`` to its run id."""
+def run_id_column(run_ids: dict[int, int], period: str = "period") -> Column:
+    """Expression mapping a column with a period to its run id."""
     if not run_ids:
         return F.lit(None).cast("long")
     pairs = [F.lit(x) for kv in sorted(run_ids.items()) for x in kv]
-    return F.create_map(*pairs)[F.col("period")].cast("long")
+    return F.create_map(*pairs)[F.col(period)].cast("long")
 
 
 def valid_rows(lines: DataFrame, periods: list[int] | None = None) -> DataFrame:
@@ -124,6 +133,3 @@ def next_run_id(runs: DataFrame) -> int:
     row = runs.agg(F.max("run_id").alias("m")).first()
     return (row["m"] or DEFAULT_RUN_BASE) + 1
 
-
-def catch_up_plan(lines: DataFrame) -> LoadPlan:
-    return plan_load(lines, None)

@@ -1,7 +1,7 @@
 """File-level checks and ordering of landed snapshot files.
 
-All of these work on the per-file table from ``landed_files``: one row per file, so windows
-and self joins here never touch the line data.
+All of these work on a table with one row per landed file (``file_facts``), so windows and self
+joins here never touch the line data.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regista.functions import period_shift
-from regista.sources.snapshots import landed_files
+from regista.sources.snapshots import file_facts, landed_files
 
 
 def header_detect(lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def file_validation(lines: DataFrame) -> DataFrame:
     A period is loadable only when all its files are ``ok``; ``period_ok`` repeats that verdict
     on each of the period's files.
     """
-    files = landed_files(lines).withColumn(
+    files = file_facts(lines).withColumn(
         "status", file_status(F.col("period"), F.col("header_kind"), F.col("n_overflow"))
     )
     by_period = Window.partitionBy("period")
@@ -47,27 +47,18 @@ def file_validation(lines: DataFrame) -> DataFrame:
     )
 
 
-def period_validation(lines: DataFrame) -> DataFrame:
-    """One row per landed period: period, period_ok, n_files, n_lines, landed_at (latest file)."""
-    files = landed_files(lines).filter(F.col("period").isNotNull())
+def period_validation(files: DataFrame) -> DataFrame:
+    """One row per period of a ``file_facts`` table: period, and whether all its files are ``ok``."""
     status = file_status(F.col("period"), F.col("header_kind"), F.col("n_overflow"))
-    return files.groupBy("period").agg(
-        F.bool_and(status == "ok").alias("period_ok"),
-        F.count(F.lit(1)).alias("n_files"),
-        F.sum("n_lines").alias("n_lines"),
-        F.max("landed_at").alias("landed_at"),
-    )
+    return files.filter(F.col("period").isNotNull()).groupBy("period").agg(F.bool_and(status == "ok").alias("period_ok"))
 
 
-def pending_snapshots(lines: DataFrame, last_period: Column | int | None) -> DataFrame:
+def pending_snapshots(lines: DataFrame, last_period: int | None) -> DataFrame:
     """Files whose period is strictly after the last loaded period; all dated files when it is null."""
-    files = landed_files(lines).filter(F.col("period").isNotNull())
-    if last_period is None:
-        cond = F.lit(True)
-    else:
-        last = F.lit(last_period) if not isinstance(last_period, Column) else last_period
-        cond = last.isNull() | (F.col("period") > last)
-    return files.filter(cond).select("source_file", "period", "landed_at")
+    files = file_facts(lines).filter(F.col("period").isNotNull())
+    if last_period is not None:
+        files = files.filter(F.col("period") > last_period)
+    return files.select("source_file", "period", "landed_at")
 
 
 def snapshot_order(pending: DataFrame) -> DataFrame:
@@ -84,7 +75,7 @@ def late_file_report(lines: DataFrame) -> DataFrame:
     seen strictly before a file's landing gives the greatest period that landed earlier, and the
     file is late when that period is after its own. No file is paired with another.
     """
-    files = landed_files(lines).filter(F.col("period").isNotNull()).select("source_file", "period", "landed_at")
+    files = file_facts(lines).filter(F.col("period").isNotNull()).select("source_file", "period", "landed_at")
     firsts = files.groupBy("period").agg(F.min("landed_at").alias("landed_at"))
     events = files.select("source_file", "period", "landed_at", F.lit(None).cast("int").alias("seen")).unionByName(
         firsts.select(
@@ -104,7 +95,7 @@ def late_file_report(lines: DataFrame) -> DataFrame:
 
 def period_gap_report(lines: DataFrame) -> DataFrame:
     """Months missing between the first and last landed periods, with their landed neighbours."""
-    landed = landed_files(lines).filter(F.col("period").isNotNull()).select("period").distinct()
+    landed = file_facts(lines).filter(F.col("period").isNotNull()).select("period").distinct()
     w = Window.orderBy("period")
     steps = landed.select(
         F.col("period").alias("prev_landed"), F.lead("period").over(w).alias("next_landed")

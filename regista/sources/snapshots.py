@@ -9,6 +9,8 @@ Spark broadcasts as long as it is small.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,44 +29,46 @@ def header_kind(first_field: Column) -> Column:
     )
 
 
-def landed_files(lines: DataFrame) -> DataFrame:
-    """One row per landed file with its period, first field, header kind and line counts.
+def file_period(lines: DataFrame) -> Column:
+    """The period of each line's file: the ``period`` column if the lines carry one, else from the file name."""
+    return F.col("period") if "period" in lines.columns else period_from_name(F.col("source_file"))
+
+
+def file_facts(lines: DataFrame) -> DataFrame:
+    """One row per landed file: all that a load must know about it before it reads the lines.
 
-    Columns: source_file, period, landed_at, first_line, first_field, header_kind, n_lines,
-    n_overflow. Reads only the columns it needs; one partial aggregation per file.
+    Columns: source_file, period, landed_at, first_line, header_kind, n_lines, n_overflow. One scan
+    of five columns and one hash aggregation: the kind of every line is packed into the two lowest
+    bits of its number, so the smallest number brings the first line's kind along.
     """
     overflow = F.col(EXTRA_FIELD).isNotNull() & (F.col(EXTRA_FIELD) != F.lit(""))
-    counts = lines.groupBy("source_file").agg(
+    kind = header_kind(strip_header_marks(F.col("cuit")))
+    packed = F.shiftleft("line_no", 2) + F.when(kind == "header", 0).when(kind == "headerless", 1).otherwise(2)
+    files = lines.select("source_file", file_period(lines).alias("period"), "landed_at", packed.alias("first"), overflow.alias("over"))
+    facts = files.groupBy("source_file", "period").agg(
         F.min("landed_at").alias("landed_at"),
-        F.min("line_no").alias("first_line"),
+        F.min("first").alias("first"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(overflow).alias("n_overflow"),
+        F.count_if("over").alias("n_overflow"),
     )
-    firsts = lines.select("source_file", F.col("line_no").alias("first_line"), F.col("cuit").alias("first_raw")).join(
-        counts.select("source_file", "first_line"), ["source_file", "first_line"]
-    ).dropDuplicates(["source_file"])
-    files = counts.join(firsts, ["source_file", "first_line"], "left")
-    first_field = strip_header_marks(F.col("first_raw"))
-    return files.select(
-        "source_file",
-        period_from_name(F.col("source_file")).alias("period"),
-        "landed_at",
-        "first_line",
-        first_field.alias("first_field"),
-        header_kind(first_field).alias("header_kind"),
-        "n_lines",
-        "n_overflow",
+    first_kind = F.element_at(F.array(F.lit("header"), F.lit("headerless"), F.lit("invalid")), (F.col("first") % 4 + 1).cast("int"))
+    return facts.select(
+        "source_file", "period", "landed_at", F.shiftright("first", 2).alias("first_line"),
+        first_kind.alias("header_kind"), "n_lines", "n_overflow",
     )
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """(source_file, line_no) of every file's header line: one row per file at most.
+def landed_files(lines: DataFrame) -> DataFrame:
+    """``file_facts`` and each file's first field as written, without byte-order mark and quotes."""
+    facts = file_facts(lines)
+    firsts = lines.select("source_file", F.col("line_no").alias("first_line"), strip_header_marks(F.col("cuit")).alias("first_field"))
+    first_of_file = firsts.join(facts.select("source_file", "first_line"), ["source_file", "first_line"]).dropDuplicates(["source_file"])
+    return facts.join(first_of_file, ["source_file", "first_line"], "left")
+
 
-    A file has a header exactly when its first line is also the first with the header's name.
-    """
-    named = F.when(strip_header_marks(F.col("cuit")) == HEADER_NAME, F.col("line_no"))
-    firsts = lines.groupBy("source_file").agg(F.min("line_no").alias("line_no"), F.min(named).alias("named"))
-    return firsts.where("line_no = named").select("source_file", "line_no")
+def header_lines(files: DataFrame) -> DataFrame:
+    """(source_file, line_no) of every header line in ``file_facts``: one row per file at most."""
+    return files.where("header_kind = 'header'").select("source_file", F.col("first_line").alias("line_no"))
 
 
 def na_to_null(c: Column) -> Column:
@@ -72,20 +76,25 @@ def na_to_null(c: Column) -> Column:
     return F.when(~c.isin(NA_TOKENS), c)
 
 
-def of_period(lines: DataFrame, period: int) -> DataFrame:
-    """The lines of a period's files, by a filter on the file name that reaches the table's scan."""
-    return lines.where(F.col("source_file").endswith(f"{period}.csv"))
+def of_period(lines: DataFrame, *periods: int) -> DataFrame:
+    """The lines of some periods, by a filter on the file name that reaches the table's scan."""
+    if "period" in lines.columns:
+        return lines.where(F.col("period").isin(list(periods)))
+    named = [F.col("source_file").endswith(f"{p}.csv") for p in periods]
+    return lines.where(reduce(Column.__or__, named, F.lit(False)))
 
 
-def snapshot_scan(lines: DataFrame) -> DataFrame:
+def snapshot_scan(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Landed lines as monthly snapshot rows: period from the file name, header lines dropped,
     NA tokens as null; every other value kept exactly as published.
 
     Columns: period, source_file, line_no, the 22 raw fields, extra_field. Lines of files
-    without a period in their name are left out; repeated lines stay.
+    without a period in their name are left out; repeated lines stay. ``files`` is the stored
+    ``file_facts`` table of the lines, if the caller has it already.
     """
-    body = lines.join(header_lines(lines), ["source_file", "line_no"], "left_anti")
-    period = period_from_name(F.col("source_file"))
+    headers = header_lines(file_facts(lines) if files is None else files)
+    body = lines.join(headers, ["source_file", "line_no"], "left_anti")
+    period = file_period(lines)
     return body.filter(period.isNotNull()).select(
         period.alias("period"),
         "source_file",

@@ -12,8 +12,8 @@ from regista.sinks.store import HistoryStore
 from tests.oracle import data_dir
 
 
-class Stop(RuntimeError):
-    pass
+class Stop(BaseException):
+    """Stands for a killed process: the load gets no chance to handle it."""
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def test_load_equals_one_pass(spark, inputs):
     assert result.periods == plan.periods and result.rejected == plan.rejected
     row = compare_histories(store.read(), lazy).first()
     assert (row["n_only_stepwise"], row["n_only_single"]) == (0, 0)
-    audit = store.audit().filter(F.col("step_name") != "import")
+    audit = store.audit().filter("step_num > 0")
     assert audit.filter(F.col("step_name") == "finish").count() == len(result.periods)
     if result.rejected is not None:
         assert audit.filter(F.col("status") == "ERROR").select("period").first()[0] == result.rejected
