@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regista.llm import decontamination, language_id, main_text, ngram_join, packing, quality_classifier, quality_rules, secrets, toxicity
+from regista.llm import collocations as phrases
+from regista.llm import decontamination, language_id, lexical_search, licenses, main_text, ngram_join, packing, quality_classifier
+from regista.llm import quality_rules, secrets, toxicity
 from regista.llm import token_counts as prefix_tokens
 from regista.llm.batches import fold, labelled_texts
 
@@ -120,3 +122,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(*_learnt_from(language_id.labelled_languages(documents, ~held_out)))
     found = language_id.identify(documents, model, ["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes, and where the plain phrases stand."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"), ["doc_id"])
+    named = F.filter("licenses", lambda x: x.phrase)
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda x: x.label))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda x: x.word)).alias("first_word"),
+        F.array_max(F.transform(named, lambda x: x.word)).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x.score)), F.lit(0.0)).alias("score"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest word pairs and triples of each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
