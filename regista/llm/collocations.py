@@ -4,10 +4,10 @@ Each task indexes its texts shard by shard: an FM-index over word numbers, sorte
 longest phrase. Extending the intervals of an index by one word lists every phrase with its count,
 and the counts of all shards add up to those of the corpus.
 
-Most phrases are rare, and a phrase can't be frequent unless its parts are. A first pass therefore
-counts hashes of single words and pairs over the whole corpus and marks the frequent ones in a bit
-map of fixed size. The second pass lists only phrases whose parts are marked. A false mark
-costs a row and changes no count.
+Most phrases are rare, and a phrase can't be frequent unless its parts are. First passes therefore
+count mere hashes over the whole corpus, of words and pairs, then of the longer phrases whose parts
+are frequent, and mark the frequent ones in a bit map of fixed size. The last pass lists only marked
+phrases. A false mark costs a row and changes no count.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,12 +71,22 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Shard, list[str]
 # --- which words and pairs are frequent ------------------------------------------------------------
 
 
-def _hash_counts(bits: int, most: int):
-    """A ``mapInArrow`` function: hashes of words and pairs with their counts, packed by their first ``bits`` bits."""
+def _hash_counts(sizes: tuple[int, ...], bits: int, most: int, marks=None):
+    """A ``mapInArrow`` function: hashes of phrases and their counts, packed by their first ``bits`` bits.
+
+    With ``marks`` only phrases count whose parts, one word shorter, are marked.
+    """
     def run(batches):
+        known = None if marks is None else np.frombuffer(marks.value, np.uint8)
         for shard, _ in shards(batches):
-            pairs = w.windows(shard.hashes, 2)[shard.joined(2)]
-            keys, counts = np.unique(np.concatenate([shard.hashes, pairs]), return_counts=True)
+            found = []
+            for size in sizes:
+                use = shard.joined(size)
+                if known is not None:
+                    parts = marked(phrase_hashes(shard, size - 1), known)
+                    use = use & parts[: len(use)] & parts[1 : len(use) + 1]
+                found.append(phrase_hashes(shard, size)[use])
+            keys, counts = np.unique(np.concatenate(found), return_counts=True)
             groups = (keys >> np.uint64(64 - bits)).astype(np.int64)
             low = (keys >> np.uint64(32 - bits)).astype(np.uint32)
             counts = np.minimum(counts, most).astype(np.uint8)
@@ -86,6 +97,11 @@ def _hash_counts(bits: int, most: int):
     return run
 
 
+def phrase_hashes(shard: Shard, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words, whether or not it lies in one piece."""
+    return shard.hashes if size == 1 else w.windows(shard.hashes, size)
+
+
 def _marks(bits: int, least: int):
     """An ``applyInArrow`` function: the part of the bit map that a group of hashes decides."""
     def run(table: pa.Table) -> pa.Table:
@@ -101,17 +117,21 @@ def _marks(bits: int, least: int):
     return run
 
 
-def frequent_parts(docs: DataFrame, least: int) -> bytes:
-    """A bit for each value of the first MARK_BITS bits of a hash: set if a word or pair with it may occur
-    ``least`` times in its language. The driver gets 32 MB, whatever the size of the corpus."""
+def frequent_marks(docs: DataFrame, least: int, longest: int) -> Broadcast:
+    """A bit for each value of the first MARK_BITS bits of a hash, set if a phrase with it may occur
+    ``least`` times in its language. The driver gets 32 MB for each pass, whatever the size of the corpus."""
+    context = docs.sparkSession.sparkContext
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     bits = min(20, max(8, ceil(log2(1 + chars / GROUP_CHARS))))
-    counts = docs.mapInArrow(_hash_counts(bits, least), "part long, keys binary, counts binary")
-    marks = bytearray(1 << (MARK_BITS - 3))
+    marks, shared = bytearray(1 << (MARK_BITS - 3)), None
     size = len(marks) >> bits
-    for part, bitmap in counts.groupBy("part").applyInArrow(_marks(bits, least), "part long, marks binary").toLocalIterator():
-        marks[part * size : (part + 1) * size] = bitmap
-    return bytes(marks)
+    for sizes in [(1, 2), *[(n,) for n in range(3, longest + 1)]]:
+        counts = docs.mapInArrow(_hash_counts(sizes, bits, least, shared), "part long, keys binary, counts binary")
+        for part, bitmap in counts.groupBy("part").applyInArrow(_marks(bits, least), "part long, marks binary").collect():
+            at = slice(part * size, (part + 1) * size)
+            marks[at] = (np.frombuffer(marks[at], np.uint8) | np.frombuffer(bitmap, np.uint8)).tobytes()
+        shared = context.broadcast(bytes(marks))
+    return shared
 
 
 # --- phrases of a shard ----------------------------------------------------------------------------
@@ -171,8 +191,7 @@ def marked(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 
 def frequent_phrases(shard: Shard, marks: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1: the first word (its number in the shard) of every phrase whose parts are
-    marked, and the phrase's count."""
+    """For each length from 1: the first word (its number in the shard) of every marked phrase, and its count."""
     _, numbers = np.unique(shard.hashes, return_inverse=True)
     gap = np.concatenate([[1], (np.diff(shard.piece) != 0).astype(np.int64)])
     at = np.arange(len(numbers)) + np.cumsum(gap)
@@ -180,14 +199,13 @@ def frequent_phrases(shard: Shard, marks: np.ndarray, longest: int) -> Iterator[
     line[at] = numbers + 1
     word = np.cumsum(line > 0) - 1
     index = PhraseIndex(line, longest)
-    pairs = marked(w.windows(shard.hashes, 2), marks)
 
     starts, lengths = index.words()
     for size in range(1, longest + 1):
         if size > 1:
             starts, lengths = index.extend_left(starts, lengths)
         first = word[index.order[starts]]
-        keep = marked(shard.hashes[first], marks) if size == 1 else pairs[first]
+        keep = marked(phrase_hashes(shard, size)[first], marks)
         starts, lengths = starts[keep], lengths[keep]
         yield first[keep], lengths
 
@@ -233,8 +251,7 @@ def phrase_counts(docs: DataFrame, least: int = 10, longest: int = 3) -> DataFra
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
-    marks = docs.sparkSession.sparkContext.broadcast(frequent_parts(texts, least))
-    found = texts.mapInArrow(_phrase_counts(marks, longest), "lang string, phrase string, n long")
+    found = texts.mapInArrow(_phrase_counts(frequent_marks(texts, least, longest), longest), "lang string, phrase string, n long")
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
@@ -267,8 +284,10 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000) -> DataFram
         "score", F.expr("(1000000 * exact_a * exact_a) div (exact_l * exact_r)")
     )
     lowest = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    ranked = lowest.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    ).where(F.col("rank") <= best)
+    ranked = lowest
+    # The best of 64 parts of a language first, so that no task gets all its phrases.
+    for keys in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(64))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     totals = counts.where("phrase = ''").select("lang", "n")
     return ranked.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
