@@ -29,7 +29,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALLOWED = [
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"[+/_=-]*([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([+/_=-]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[+/_=-]*"),
-    re.compile(r"([A-Z]?[a-z]{3,}[0-9]{0,4})+"),
+    re.compile(r"([A-Z]?[a-z]{3,}+[0-9]{0,4}+)++"),  # possessive, or a long word could be split in endless ways
 ]
 
 
