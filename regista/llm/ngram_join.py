@@ -7,8 +7,8 @@ Documents with equal shingle sets form a class and are compared once. Classes me
    these have a whole bucket in common. Below it a bucket would hold too few shingles to tell texts
    apart. There, sets are looked up by their rarest shingles: in any common order, linked sets share
    one among the first few of each. The order comes from a table of frequencies of a fixed size.
-2. Candidates that hang together go to one tile, large ones to a tile for each two of their
-   blocks, so a tile has a bounded number of shingles.
+2. Candidates that hang together go to one tile. Large groups are banded by size, and there is a tile for
+   each two slots of the same or of neighbouring bands, so a tile has a bounded number of shingles.
 3. In a tile, sets of compatible size are compared by hashed bitmaps: the bits in which they
    differ bound the overlap from above. Only pairs within the bound are intersected exactly, and
    for groups only while they aren't already connected.
@@ -16,13 +16,14 @@ Documents with equal shingle sets form a class and are compared once. Classes me
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -239,7 +240,7 @@ def _set_sums(keys: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _sets_of(docs: DataFrame, size: int) -> DataFrame:
-    """``k1``, ``root`` and ``blocks`` of ``docs`` with the sorted hashes of the shingles of ``text``.
+    """``k1``, ``root`` and slots of ``docs`` with the sorted hashes of the shingles of ``text``.
 
     Where an id stands on several texts, only the text that ``k1`` was computed from counts.
     """
@@ -255,7 +256,7 @@ def _sets_of(docs: DataFrame, size: int) -> DataFrame:
         return [pa.array(out, pa.list_(pa.int64())), pa.array(sums, pa.int64())]
 
     fields = [StructField("shingles", ArrayType(LongType())), StructField("own", LongType())]
-    return add_columns(docs, compute, fields, ["k1", "root", "blocks"]).where("own = k1").drop("own")
+    return add_columns(docs, compute, fields, ["k1", "root", "slot", "meets"]).where("own = k1").drop("own")
 
 
 def _classes(sets: DataFrame) -> DataFrame:
@@ -274,22 +275,46 @@ def _neighbours(sets: DataFrame) -> DataFrame:
     return rows.join(shared, "mark").where("other < k1").select("k1", "other").distinct()
 
 
-def _tiles(docs: DataFrame, sets: DataFrame, size: int, tile: int) -> GroupedData:
+def _slots(members: DataFrame, percent: int, tile: int) -> DataFrame:
+    """``members`` (k1, root, n_shingles) with their ``slot`` and the slots that it ``meets``.
+
+    A group of up to ``tile`` shingles has one slot. A larger one is banded by size, so that linked sets are
+    in the same band or in neighbouring ones, and a band of more than ``tile`` shingles is dealt to
+    several slots. A set only meets the slots of its own and of the neighbouring bands.
+    """
+    width = math.log(100 / percent) * 1.001 if percent < 100 else 1e-9
+    whole = members.groupBy("root").agg(F.sum("n_shingles").alias("total"))
+    banded = members.join(whole, "root").withColumn(
+        "band", F.when(F.col("total") <= tile, 0).otherwise(F.floor(F.log("n_shingles") / width)).cast("long")
+    )
+    bands = banded.groupBy("root", "band").agg(F.ceil(F.sum("n_shingles") / tile).alias("own"))
+    by_band = Window.partitionBy("root").orderBy("band").rangeBetween
+    beside = lambda step: F.coalesce(F.max("own").over(by_band(step, step)), F.lit(0))
+    bands = bands.withColumns({"below": beside(-1), "above": beside(1)})
+
+    slot = lambda band, block: band * (1 << 32) + block
+    every = lambda band, n: F.when(n > 0, F.transform(F.sequence(F.lit(0).cast("long"), n - 1), lambda i: slot(band, i))).otherwise(
+        F.array().cast("array<long>")
+    )
+    band = F.col("band")
+    near = F.concat(every(band - 1, F.col("below")), every(band, F.col("own")), every(band + 1, F.col("above")))
+    placed = banded.join(bands, ["root", "band"]).withColumn("slot", slot(band, F.pmod(F.xxhash64("k1"), F.col("own"))))
+    # Sets of one slot meet in any of its tiles; it has a tile of its own only if there is no other.
+    return placed.withColumn("meets", F.when(F.size(near) == 1, near).otherwise(F.array_remove(near, F.col("slot"))))
+
+
+def _tiles(docs: DataFrame, sets: DataFrame, size: int, percent: int, tile: int) -> GroupedData:
     """``k1`` and ``shingles`` of all candidates, so grouped that any two that hang together meet."""
     groups = connected_components(_neighbours(sets)).withColumnsRenamed({"node": "k1"})
 
-    one_of = sets.join(groups, "k1").groupBy("k1", "root", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    blocks = one_of.groupBy("root").agg(F.ceil(F.sum("n_shingles") / tile).alias("blocks"))
-    chosen = one_of.join(blocks, "root").select("doc_id", "k1", "root", "blocks").checkpoint()
+    # Equal sets are combined before they are shuffled: most texts of a corpus can be copies of one.
+    one_of = sets.groupBy("k1").agg(F.max("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"))
+    chosen = _slots(one_of.join(groups, "k1"), percent, tile).select("doc_id", "k1", "root", "slot", "meets").checkpoint()
     if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     members = _sets_of(docs.select("doc_id", "text").join(chosen, "doc_id").distinct(), size)
-    block = F.pmod(F.xxhash64("k1"), F.col("blocks"))
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("block"))
-    )
-    tiles = members.withColumn("block", block).withColumn("other", F.explode(others))
-    return tiles.groupBy("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    tiles = members.withColumn("other", F.explode("meets"))
+    return tiles.groupBy("root", F.least("slot", "other").alias("i"), F.greatest("slot", "other").alias("j"))
 
 
 def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, tile: int = TILE_SHINGLES) -> DataFrame:
@@ -301,7 +326,7 @@ def linked_documents(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     white space, have none and are linked with nothing. Repeated rows are copies of each other.
     """
     sets = shingle_sets(docs, size, percent).checkpoint()
-    links = _tiles(docs, sets, size, tile).applyInPandas(lambda pdf: _links(pdf, percent), "a long, b long")
+    links = _tiles(docs, sets, size, percent, tile).applyInPandas(lambda pdf: _links(pdf, percent), "a long, b long")
 
     roots = connected_components(links).withColumnsRenamed({"node": "k1"})
     linked = _classes(sets).join(roots, "k1", "left").withColumn("root", F.coalesce("root", "k1"))
@@ -318,7 +343,7 @@ def document_links(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT,
     are given once, for the smallest id. Their number grows with the square of a group's size.
     """
     sets = shingle_sets(docs, size, percent).checkpoint()
-    links = _tiles(docs, sets, size, tile).applyInPandas(lambda pdf: _links(pdf, percent, every=True), "a long, b long").distinct()
+    links = _tiles(docs, sets, size, percent, tile).applyInPandas(lambda pdf: _links(pdf, percent, every=True), "a long, b long").distinct()
     ids = _classes(sets)
     links = links.join(ids.select(F.col("k1").alias("a"), F.col("smallest").alias("one")), "a")
     links = links.join(ids.select(F.col("k1").alias("b"), F.col("smallest").alias("two")), "b")

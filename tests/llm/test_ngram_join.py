@@ -4,7 +4,7 @@ import itertools
 import random
 import re
 
-from regista.llm.ngram_join import _neighbours, document_links, linked_documents, without_near_duplicates
+from regista.llm.ngram_join import _neighbours, _slots, document_links, linked_documents, without_near_duplicates
 
 
 def shingles(text, size=3):
@@ -97,3 +97,12 @@ def test_one_of_each_group_stays(spark, odd_docs):
     kept = without_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     assert kept.count() == 8
+
+
+def test_a_text_meets_only_neighbouring_sizes(spark):
+    """Copies of a text depend on the texts of like size, not on how large the whole group is."""
+    few = spark.createDataFrame([(i, 0, 100 + i % 3) for i in range(40)], "k1 long, root long, n_shingles long")
+    many = few.union(spark.createDataFrame([(1000 * k + i, 0, int(100 * 1.5**k)) for k in range(1, 12) for i in range(40)], few.schema))
+    copies = lambda sets: {r["k1"]: len(r["meets"]) for r in _slots(sets, 90, 1000).collect()}
+    small, large = copies(few), copies(many)
+    assert large.keys() > small.keys() and all(large[k] == small[k] for k in small)
