@@ -32,7 +32,7 @@ def csv_snapshot_scan(spark: SparkSession, folder: str, line_sep: str = "\n") ->
         .options(header=False, multiLine=True, quote='"', escape='"', lineSep=line_sep, encoding="UTF-8", mode="PERMISSIVE")
         .csv(folder)
     )
-    marked = F.col("_metadata.file_path").isin(files_with_mark(spark, rows.inputFiles()))
+    marked = F.col("_metadata.file_name").isin([path.rsplit("/", 1)[-1] for path in files_with_mark(spark, rows.inputFiles())])
     text = {c: F.nullif(F.col(c), F.lit("")) for c in fields}
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = rows.select(
@@ -40,7 +40,7 @@ def csv_snapshot_scan(spark: SparkSession, folder: str, line_sep: str = "\n") ->
         *[text[c].alias(c) for c in fields], marked.alias("marked"),
     )
     numbered = lines.mapInArrow(record_numbers(), lines.schema)
-    first = F.when(F.col("marked") & (F.col("line_no") == 1), F.concat(F.lit("﻿"), F.coalesce("cuit", F.lit("")))).otherwise(F.col("cuit"))
+    first = F.when(F.col("marked") & (F.col("line_no") == 1), F.concat(F.lit("\ufeff"), F.coalesce("cuit", F.lit("")))).otherwise(F.col("cuit"))
     return numbered.withColumn("cuit", first).drop("marked")
 
 
