@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from regista.functions.text import WHITESPACE_CLASS
+
 # A company tax id starts with 30, 33 or 34 followed by nine digits; what follows is not checked.
 COMPANY_KEY_PATTERN = r"^3[034][0-9]{9}"
 COMPANY_PREFIXES = ["30", "33", "34"]
@@ -23,7 +25,7 @@ def invalid_key_kind(raw: Column) -> Column:
     """
     return (
         F.when(raw.isNull(), F.lit("null"))
-        .when(raw.rlike(r"(?U)^\s|\s$"), F.lit("blank_padded"))
+        .when(raw.rlike(f"^{WHITESPACE_CLASS}|{WHITESPACE_CLASS}$"), F.lit("blank_padded"))
         .when(raw.rlike(r"[-./]"), F.lit("separators"))
         .when(raw.rlike(r"[^0-9]"), F.lit("non_digit"))
         .when(F.length(raw) != 11, F.lit("length"))

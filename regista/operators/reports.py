@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regista.layout import ATTRIBUTES, BUSINESS_COLUMNS, END, FIRST_START, HISTORY_COLUMNS, KEY, LOOKUP_TABLES, START
+from regista.layout import ATTRIBUTES, BUSINESS_COLUMNS, END, FIRST_START, HISTORY_COLUMNS, KEY, LOOKUP_TABLES, START, UNKNOWN_CODE
 from regista.operators.versions import is_open
 
 
@@ -33,7 +33,7 @@ def history_integrity_check(history: DataFrame) -> DataFrame:
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     marked = rows.select(
         KEY, START, END, "n_copies",
-        F.max(END).over(before).alias("__max_prev_end"),
+        F.max(F.when(F.col(START) <= F.col(END), F.col(END))).over(before).alias("__max_prev_end"),
         F.lag(END).over(by_key).alias("__prev_end"),
     )
     per_key = marked.groupBy(KEY).agg(
@@ -41,7 +41,7 @@ def history_integrity_check(history: DataFrame) -> DataFrame:
         F.sum(F.when(is_open(), F.col("n_copies")).otherwise(0)).alias("n_open"),
         F.bool_or(F.col("n_copies") > 1).alias("repeated"),
         F.bool_or(F.col(START) > F.col(END)).alias("bad_interval"),
-        F.coalesce(F.bool_or(F.col(START) <= F.col("__max_prev_end")), F.lit(False)).alias("overlap"),
+        F.coalesce(F.bool_or((F.col(START) <= F.col(END)) & (F.col(START) <= F.col("__max_prev_end"))), F.lit(False)).alias("overlap"),
         F.coalesce(F.bool_or(F.col(START) != F.date_add(F.col("__prev_end"), 1)), F.lit(False)).alias("gap"),
     )
     flagged = per_key.select(
@@ -137,7 +137,7 @@ def current_registry_labeled(history: DataFrame, lookup_tables: dict[str, DataFr
     out = history.filter(is_open()).select(KEY, "nb_razon_social", "fh_contrato_social", *[c for c, _ in LABELED_CODES.values()])
     for name, (code_col, lookup) in LABELED_CODES.items():
         _, code, label = LOOKUP_TABLES[lookup]
-        table = lookup_tables[lookup].select(F.col(code).alias(f"__c_{name}"), F.col(label).alias(name))
+        table = lookup_tables[lookup].where(F.col(code) != UNKNOWN_CODE).select(F.col(code).alias(f"__c_{name}"), F.col(label).alias(name))
         out = out.join(F.broadcast(table), F.col(code_col) == F.col(f"__c_{name}"), "left").drop(f"__c_{name}")
     return out.select(KEY, "nb_razon_social", "fh_contrato_social", *LABELED_CODES.keys())
 
