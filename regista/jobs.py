@@ -455,6 +455,30 @@ def history_rollback(spark: SparkSession, base: str, period: int = 202012) -> Da
     return store.read()
 
 
+def province_balance_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Run the monthly load; companies per fiscal province in every month it covered, and what changed their number."""
+    from regista.operators.timeline import province_balance
+    store, result = _run_load(spark, base)
+    if not result.periods:
+        return province_balance(store.read(), 190001, 190001).limit(0)
+    return province_balance(store.read(), min(result.periods), max(result.periods))
+
+
+def duplicate_companies(spark: SparkSession, base: str) -> DataFrame:
+    """Run the monthly load; companies in its history that look the same but have different tax ids."""
+    from regista.operators.duplicates import duplicate_companies as duplicates
+    store, _ = _run_load(spark, base)
+    return duplicates(store.read())
+
+
+def lookup_fix_reload(spark: SparkSession, base: str) -> DataFrame:
+    """Run the monthly load, add missing spellings to its lookups, and read the history encoded anew."""
+    from regista.plans.maintenance import fix_lookups
+    store, _ = _run_load(spark, base)
+    fix_lookups(store, load.RegisterInputs.read(spark, base))
+    return store.read()
+
+
 def history_repair(spark: SparkSession, base: str) -> DataFrame:
     """Store the history, mend its broken chains of versions, and read it back."""
     from regista.plans.maintenance import repair_history

@@ -164,7 +164,8 @@ class PeriodLoad:
         They continue the stored history, or with ``base`` the history as it stood after that
         period. ``records`` are audit records that take effect together with the first group.
         """
-        store, lookups, periods = self.store, self.inputs.lookups, sorted(run_ids)
+        store, periods = self.store, sorted(run_ids)
+        lookups = store.extend_lookups(self.inputs.lookups)
         stage = stages or Stages(store, self.checks, stepwise=False)
         run_id = run_id_column(run_ids)
         history = store.read() if base is None else store.as_of(base)

@@ -14,6 +14,7 @@ Layout under the store root:
 - ``staging/load=<period>/run=<run>``: the period's changed-company versions.
 - ``audit``: one record per period and load step, and the control records below.
 - ``quality``, ``quarantine``, ``feed``: per-period records with the run that produced them.
+- ``lookups``: labels added to the lookups that a load is given.
 - ``runs``: one row per run of the load, like the feed's run log.
 - ``work``: intermediate results of one run each.
 
@@ -264,6 +265,13 @@ class HistoryStore:
         keys = [f"{c.period}/{c.run_id}" for c in self.commits()]
         return self.read_table(name, ddl).filter(pair("period", "run_id").isin(keys))
 
+    def extend_lookups(self, lookups: DataFrame) -> DataFrame:
+        """``lookups`` (lookup, label, code) with the labels that were added in this store."""
+        if not self._folders("lookups"):
+            return lookups
+        added = self.read_table("lookups", "lookup string, label string, code int")
+        return lookups.unionByName(added).groupBy("lookup", "label").agg(F.max("code").alias("code"))
+
     def append_run(self, row: tuple) -> None:
         control_rows(self.spark, [row], RUNS_DDL).coalesce(1).write.mode("append").parquet(self.path("runs"))
 

@@ -10,7 +10,9 @@ from regista import jobs
 from regista.layout import ATTRIBUTES, END, OPEN_END, START
 from regista.operators.reports import history_integrity_check
 from regista.plans.load import RegisterInputs, incoming_records, last_loaded, plan_load
-from regista.plans.maintenance import backfill_late_files, reload_periods, repair_history, roll_back
+from regista.plans.maintenance import (
+    backfill_late_files, fix_lookups, reload_corrected_period, reload_periods, repair_history, roll_back,
+)
 from regista.plans.monthly import LoadFailed, run_monthly_load
 from regista.session import fresh_dir
 from regista.sinks.store import HistoryStore
@@ -196,3 +198,45 @@ def test_repair_leaves_one_unbroken_chain_for_each_company(spark, inputs):
     assert {(r["nu_cuit"], r[START]): r[END] for r in repaired} == ends
     repair_history(store)
     assert as_counter(plain_rows(store.read())) == as_counter(repaired)
+
+
+def test_corrected_month_equals_a_load_of_the_corrected_files(spark, inputs):
+    from dataclasses import replace
+    from regista.sources.snapshots import of_period
+    few = short(inputs, 201909, 201910, 201911)
+    original = of_period(few.lines, 201910)
+    corrected = original.filter("line_no % 10 <> 0").withColumn("dom_fiscal_provincia", F.col("dom_legal_provincia"))
+    store, fresh = (HistoryStore(spark, fresh_dir(spark, name)) for name in ("corrected", "fresh"))
+    run_monthly_load(store, few)
+    before = recorded(store)
+    assert not reload_corrected_period(store, few, corrected, 202001)
+    assert not reload_corrected_period(store, few, corrected.limit(0), 201910)
+    assert not reload_corrected_period(store, few, corrected.withColumn("cuit", F.lit("made up")), 201910)
+    assert recorded(store) == before
+    run_monthly_load(fresh, replace(few, lines=short(few, 201909, 201911).lines.unionByName(corrected)))
+    for _ in range(2):
+        assert reload_corrected_period(store, few, corrected, 201910)
+        assert recorded(store)[0] == recorded(fresh)[0] != before[0]
+        assert recorded(store)[2] == recorded(fresh)[2]
+    assert reload_corrected_period(store, few, original, 201910)
+    assert recorded(store)[0] == before[0]
+
+
+def test_fixed_lookups_equal_a_load_with_the_added_labels(spark, inputs):
+    from dataclasses import replace
+    from regista.operators.encode import lookup_gap_proposals
+    from regista.plans.load import valid_rows
+    few = short(inputs, 201909, 201910, 201911)
+    # Without its plain spelling, a frequent label is known under another one only.
+    frequent = valid_rows(few.lines).groupBy("dom_fiscal_provincia").count().join(
+        few.lookups.filter("lookup = 'provincia'"), F.col("dom_fiscal_provincia") == F.col("label")).orderBy(F.desc("count")).first()["label"]
+    changed = F.when(F.col("label") == frequent, F.upper("label")).otherwise(F.col("label"))
+    few = replace(few, lookups=few.lookups.withColumn("label", changed))
+    added = lookup_gap_proposals(valid_rows(few.lines), few.lookups).filter("code IS NOT NULL").select("lookup", "label", "code")
+    store, fresh = (HistoryStore(spark, fresh_dir(spark, name)) for name in ("fixed", "fresh"))
+    run_monthly_load(store, few)
+    before = recorded(store)[0]
+    run_monthly_load(fresh, replace(few, lookups=few.lookups.unionByName(added)))
+    for _ in range(2):
+        assert fix_lookups(store, few) == [201909, 201910, 201911]
+        assert recorded(store)[0] == recorded(fresh)[0] != before
