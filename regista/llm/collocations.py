@@ -27,6 +27,8 @@ from regista.llm import words as w
 
 #: Text indexed at once in a task; a longer text makes a shard of its own.
 SHARD_BYTES = 3 << 20
+#: Hashes that a task sums before it hands them over (16 bytes each).
+HELD_HASHES = 2_000_000
 #: Bits in the map of frequent parts (32 MB, whatever the size of the corpus).
 MARK_BITS = 28
 #: Characters for each group in which hashes are summed; such a group then holds some 15 MB.
@@ -78,6 +80,7 @@ def _hash_counts(sizes: tuple[int, ...], bits: int, most: int, marks=None):
     """
     def run(batches):
         known = None if marks is None else np.frombuffer(marks.value, np.uint8)
+        held = []
         for shard, _ in shards(batches):
             found = []
             for size in sizes:
@@ -87,16 +90,45 @@ def _hash_counts(sizes: tuple[int, ...], bits: int, most: int, marks=None):
                     use = use & parts[: len(use)] & parts[1 : len(use) + 1]
                 found.append(phrase_hashes(shard, size)[use])
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            groups = (keys >> np.uint64(64 - bits)).astype(np.int64)
-            low = (keys >> np.uint64(32 - bits)).astype(np.uint32)
-            counts = np.minimum(counts, most).astype(np.uint8)
-            present, first = np.unique(groups, return_index=True)
-            ends = [*first[1:], len(keys)]
-            cut = lambda a: pa.array([a[i:j].tobytes() for i, j in zip(first, ends)], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(present), cut(low), cut(counts)], names=["part", "keys", "counts"])
+            if len(keys):
+                held.append((keys, counts))
+            if sum(len(keys) for keys, _ in held) > HELD_HASHES:
+                yield _packed(held, bits, most)
+                held = []
+        if held:
+            yield _packed(held, bits, most)
     return run
 
 
+def _packed(held: list[tuple[np.ndarray, np.ndarray]], bits: int, most: int) -> pa.RecordBatch:
+    """Hashes and counts of several shards, summed, with one row for each group of hashes."""
+    keys, counts = (np.concatenate(arrays) for arrays in zip(*held))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    keys, counts = keys[first], np.minimum(np.add.reduceat(counts[order], first), most)
+    groups = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    low = (keys >> np.uint64(32 - bits)).astype(np.uint32)
+    present, starts = np.unique(groups, return_index=True)
+    spans = list(zip(starts, [*starts[1:], len(keys)]))
+    steps = pa.array([_planes(np.diff(low[i:j], prepend=np.uint32(0))) for i, j in spans], pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(present), steps, pa.array([_planes(counts[i:j]) for i, j in spans], pa.binary())], names=["part", "keys", "counts"]
+    )
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32 with all their first bytes together, then all second ones and so on.
+
+    Small numbers leave whole runs of zeros, which the compression of the shuffle removes.
+    """
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def phrase_hashes(shard: Shard, size: int) -> np.ndarray:
     """A hash of each run of ``size`` words, whether or not it lies in one piece."""
     return shard.hashes if size == 1 else w.windows(shard.hashes, size)
@@ -105,8 +137,8 @@ def phrase_hashes(shard: Shard, size: int) -> np.ndarray:
 def _marks(bits: int, least: int):
     """An ``applyInArrow`` function: the part of the bit map that a group of hashes decides."""
     def run(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8)
+        keys = np.concatenate([np.cumsum(_from_planes(k), dtype=np.uint32) for k in table["keys"].to_pylist()])
+        counts = np.concatenate([_from_planes(c) for c in table["counts"].to_pylist()])
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
