@@ -28,7 +28,7 @@ from regista.llm import words as w
 #: Text indexed at once in a task; a longer text makes a shard of its own.
 SHARD_BYTES = 3 << 20
 #: Hashes that a task sums before it hands them over (16 bytes each).
-HELD_HASHES = 2_000_000
+HELD_HASHES = 1_000_000
 #: Bits in the map of frequent parts (32 MB, whatever the size of the corpus).
 MARK_BITS = 28
 #: Characters for each group in which hashes are summed; such a group then holds some 15 MB.
