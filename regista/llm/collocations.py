@@ -118,15 +118,18 @@ def _packed(held: list[tuple[np.ndarray, np.ndarray]], bits: int, most: int) ->
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers below 2^32 with all their first bytes together, then all second ones and so on.
+    """Numbers below 2^32, compressed, with all their first bytes together, then all second ones and so on.
 
-    Small numbers leave whole runs of zeros, which the compression of the shuffle removes.
+    The higher bytes of small numbers take few values, which an entropy coder stores in few bits; the
+    compression of the shuffle has none.
     """
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def phrase_hashes(shard: Shard, size: int) -> np.ndarray:
