@@ -24,6 +24,12 @@ def parse_date_prefix(c: Column) -> Column:
     return keep_if(parsed, lambda d: d >= F.lit(EARLIEST_DATE))
 
 
+def mend_date(raw: Column) -> Column:
+    """A value that begins with a date as DD/MM/YYYY as that date in the form YYYY-MM-DD; any other value as it is."""
+    parts = [F.substring(raw, *part) for part in [(7, 4), (4, 2), (1, 2)]]
+    return F.when(raw.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}"), F.concat_ws("-", *parts)).otherwise(raw)
+
+
 def null_future_dates(d: Column, period: Column, cutoff: str = "month_end") -> Column:
     """Null a date on or after the snapshot month's cutoff.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from regista.functions.text import WHITESPACE_CLASS
+from regista.functions.text import WHITESPACE_CLASS, apply_once
 
 # A company tax id starts with 30, 33 or 34 followed by nine digits; what follows is not checked.
 COMPANY_KEY_PATTERN = r"^3[034][0-9]{9}"
@@ -33,6 +33,12 @@ def invalid_key_kind(raw: Column) -> Column:
     )
 
 
+def mend_key(raw: Column) -> Column:
+    """A company's tax id written with white space, ``-``, ``.`` or ``/`` as its eleven digits; any other value as it is."""
+    digits = F.regexp_replace(raw, WHITESPACE_CLASS.removesuffix("]") + "./-]", "")
+    return F.coalesce(apply_once(digits, lambda d: F.when(d.rlike(COMPANY_KEY_PATTERN + "$"), d)), raw)
+
+
 def strip_header_marks(first: Column) -> Column:
     """Drop one leading byte-order mark (U+FEFF), then one pair of surrounding double quotes."""
     s = F.regexp_replace(first, "^\ufeff", "")

@@ -479,6 +479,14 @@ def lookup_fix_reload(spark: SparkSession, base: str) -> DataFrame:
     return store.read()
 
 
+def quarantine_reload(spark: SparkSession, base: str) -> DataFrame:
+    """Run the monthly load, recover the rejected rows that can be mended, and read the history with them."""
+    from regista.plans.maintenance import recover_rejected
+    store, _ = _run_load(spark, base)
+    recover_rejected(store, load.RegisterInputs.read(spark, base))
+    return store.read()
+
+
 def history_repair(spark: SparkSession, base: str) -> DataFrame:
     """Store the history, mend its broken chains of versions, and read it back."""
     from regista.plans.maintenance import repair_history

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from regista.layout import CLEAN_COLUMNS, DATE_FIELDS, NUMBER_FIELDS, SHORT_FIELDS, TEXT_FIELDS
 from regista.functions import (
     coerce_number,
+    mend_date,
+    mend_key,
     normalize_text,
     null_future_dates,
     null_overlong,
@@ -76,13 +78,33 @@ def valid_key_filter(cleaned: DataFrame) -> DataFrame:
     return cleaned.filter(is_accepted())
 
 
-def rejection_reason() -> Column:
-    """The first reason a cleaned row is rejected, or null when it is accepted."""
+def rejection_reason(row: dict[str, Column] | None = None) -> Column:
+    """The first reason a cleaned row is rejected, or null when it is accepted.
+
+    ``row`` gives the cleaned values as expressions, by default the columns of their names.
+    """
+    row = row or {c: F.col(c) for c in [*REQUIRED, "cuit_valido"]}
     return (
-        F.when(F.col("cuit").isNull(), F.lit("null_key"))
-        .when(F.col("razon_social").isNull(), F.lit("null_name"))
-        .when(F.col("fh_contrato_social").isNull(), F.lit("null_incorporation_date"))
-        .when(~F.coalesce(F.col("cuit_valido"), F.lit(False)), F.lit("invalid_key"))
+        F.when(row["cuit"].isNull(), F.lit("null_key"))
+        .when(row["razon_social"].isNull(), F.lit("null_name"))
+        .when(row["fh_contrato_social"].isNull(), F.lit("null_incorporation_date"))
+        .when(~F.coalesce(row["cuit_valido"], F.lit(False)), F.lit("invalid_key"))
+    )
+
+
+def mend_rejected(scanned: DataFrame, periods: list[int]) -> DataFrame:
+    """Scanned rows in which the tax ids and incorporation dates of some periods are mended, where they are
+    right but written in another way than the load reads.
+
+    ``published_reason`` tells why the load rejects a row of these periods as it was published. Rows that it
+    accepts keep their cleaned values: their dates are not of the mended form, and their keys begin with all
+    eleven digits.
+    """
+    chosen = F.col("period").isin(list(periods))
+    mended = {"cuit": mend_key(F.col("cuit")), "fecha_contrato_social": mend_date(F.col("fecha_contrato_social"))}
+    return scanned.withColumns(
+        {c: F.when(chosen, value).otherwise(F.col(c)) for c, value in mended.items()}
+        | {"published_reason": F.when(chosen, rejection_reason(clean_columns()))}
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from regista.layout import BUSINESS_COLUMNS, CLEAN_COLUMNS, END, HISTORY_COLUMNS, MAIN_FEED, OPEN_END, PERIOD, RUN, START
 from regista.functions import month_start, period_of_date
-from regista.operators.clean import clean_columns, rejection_reason, valid_key_filter
+from regista.operators.clean import clean_columns, is_accepted, mend_rejected, rejection_reason, valid_key_filter
 from regista.operators.encode import encode_labels
 from regista.operators.records import conform_schema, snapshot_dedupe
 from regista.operators.reports import current_registry_labeled
@@ -148,7 +148,10 @@ class Stages:
 
 @dataclass
 class PeriodLoad:
-    """Applies periods of landed lines to a store; ``files`` is the stored ``file_facts`` table."""
+    """Applies periods of landed lines to a store; ``files`` is the stored ``file_facts`` table.
+
+    In the periods ``mended``, rejected rows are mended where they can be, and then load like any other.
+    """
 
     store: HistoryStore
     inputs: RegisterInputs
@@ -156,6 +159,7 @@ class PeriodLoad:
     checks: Checks = field(default_factory=dict)
     on_period_written: Callable[[int], None] | None = None
     counts: dict[int, dict] = field(default_factory=dict)
+    mended: list[int] = field(default_factory=list)
 
     def apply(self, run_ids: dict[int, int], groups: list[list[int]], stages: Stages | None = None,
               base: int | None = None, records: list[tuple] | None = None) -> None:
@@ -170,9 +174,9 @@ class PeriodLoad:
         run_id = run_id_column(run_ids)
         history = store.read() if base is None else store.as_of(base)
         scanned = stage("read", snapshot_scan(of_period(self.inputs.lines, *periods), self.files).filter(F.col("period").isin(periods)))
-        cleaned = stage("clean", cleaned_with_raw_key(scanned)).persist(StorageLevel.MEMORY_AND_DISK)
+        cleaned = stage("clean", cleaned_for_load(scanned, self.mended)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid = stage("filter", valid_key_filter(cleaned.drop("raw_cuit")))
+            valid = stage("filter", valid_key_filter(cleaned.drop("raw_cuit", "published_reason")))
             encoded = stage("encode", encode_labels(valid, lookups))
             incoming = snapshot_dedupe(conform_schema(encoded), count_rows=True)
             walked = stage("diff", walk_periods(incoming, history))
@@ -182,7 +186,8 @@ class PeriodLoad:
             self.counts |= {r["period"]: r.asDict() for r in counted}
 
             store.append_table("quality", quality_records(cleaned, encoded, lookups).withColumn("run_id", run_id))
-            quarantine = cleaned.select("period", "source_file", "line_no", "raw_cuit", rejection_reason().alias("reason"))
+            reason = F.coalesce(F.col("published_reason"), rejection_reason()).alias("reason")
+            quarantine = cleaned.select("period", "source_file", "line_no", "raw_cuit", reason, is_accepted().alias("recovered"))
             store.append_table("quarantine", quarantine.filter(F.col("reason").isNotNull()).withColumn("run_id", run_id), ["period"])
         finally:
             cleaned.unpersist()
@@ -233,10 +238,13 @@ def pending_files(files: DataFrame, last_period: int | None, only_period: int |
     return [name for _, name in sorted((r["period"], r["source_file"]) for r in pending.collect())]
 
 
-def cleaned_with_raw_key(scanned: DataFrame) -> DataFrame:
-    """Cleaned rows plus the raw key text, which the quarantine reports."""
+def cleaned_for_load(scanned: DataFrame, mended: list[int]) -> DataFrame:
+    """Cleaned rows plus what the quarantine reports: the raw key text and, in the periods whose rejected
+    rows are mended, the reason to reject a row as it was published."""
+    rows = scanned.withColumn("raw_cuit", F.col("cuit"))
+    rows = mend_rejected(rows, mended) if mended else rows.withColumn("published_reason", F.lit(None).cast("string"))
     cols = clean_columns()
-    return scanned.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS], F.col("cuit").alias("raw_cuit"))
+    return rows.select(*[cols[c].alias(c) for c in CLEAN_COLUMNS], "raw_cuit", "published_reason")
 
 
 def new_versions(walked: DataFrame, run_ids: dict[int, int]) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from regista.functions import (
     coerce_number,
     invalid_key_kind,
+    mend_date,
+    mend_key,
     month_end,
     month_start,
     next_month_start,
@@ -81,6 +83,13 @@ def test_invalid_key_kind(spark):
     ]
 
 
+def test_mended_keys_and_dates(spark):
+    keys = ["30-12345678-9", " 33.12345678/9\u00a0", "20-12345678-9", "30-1234567-8", "30_12345678_9", "30-12345678-91", "", None]
+    assert one_column(spark, keys, mend_key) == ["30123456789", "33123456789", *keys[2:]]
+    dates = ["31/12/2018", "05/01/1999 00:00", "31/02/2019", "1/2/2019", "2019-01-02", " 01/02/2019", "SIN FECHA", None]
+    assert one_column(spark, dates, mend_date) == ["2018-12-31", "1999-01-05", "2019-02-31", *dates[3:]]
+
+
 def test_null_overlong(spark):
     assert one_column(spark, ["x" * 20, "x" * 21, None, "ñ" * 20], null_overlong) == ["x" * 20, None, None, "ñ" * 20]
 

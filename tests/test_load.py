@@ -1,6 +1,7 @@
 """The monthly load and everything that changes a stored history, against a replay in plain Python."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from regista.layout import ATTRIBUTES, END, OPEN_END, START
 from regista.operators.reports import history_integrity_check
 from regista.plans.load import RegisterInputs, incoming_records, last_loaded, plan_load
 from regista.plans.maintenance import (
-    backfill_late_files, fix_lookups, reload_corrected_period, reload_periods, repair_history, roll_back,
+    backfill_late_files, fix_lookups, recover_rejected, reload_corrected_period, reload_periods, repair_history, roll_back,
 )
 from regista.plans.monthly import LoadFailed, run_monthly_load
 from regista.session import fresh_dir
@@ -240,3 +241,39 @@ def test_fixed_lookups_equal_a_load_with_the_added_labels(spark, inputs):
     for _ in range(2):
         assert fix_lookups(store, few) == [201909, 201910, 201911]
         assert recorded(store)[0] == recorded(fresh)[0] != before
+
+
+def mended(line: dict) -> dict:
+    """A landed line with its tax id and incorporation date written as the load reads them."""
+    digits = re.sub("[-./]", "", "".join((line["cuit"] or "").split()))
+    date = re.match("([0-9]{2})/([0-9]{2})/([0-9]{4})", line["fecha_contrato_social"] or "")
+    return line | ({"cuit": digits} if re.fullmatch("3[034][0-9]{9}", digits) else {}) | (
+        {"fecha_contrato_social": "-".join(date.groups()[::-1])} if date else {}
+    )
+
+
+def test_recovered_rows_load_as_if_published_right(spark, inputs):
+    from dataclasses import replace
+    months = [201909, 201910, 201911]
+    few = short(inputs, *months)
+    store, fresh = (HistoryStore(spark, fresh_dir(spark, name)) for name in ("recovered", "fresh"))
+    run_monthly_load(store, few)
+    reasons = lambda s: {(r["source_file"], r["line_no"]): (r["reason"], r["recovered"]) for r in plain_rows(
+        s.read_committed("quarantine", SIDE_TABLES["quarantine"] + ", recovered boolean"))}
+    before = reasons(store)
+    assert not any(recovered for _, recovered in before.values())
+    lines = [mended(r) if (r["source_file"], r["line_no"]) in before else r for r in plain_rows(few.lines)]
+    right = replace(few, lines=spark.createDataFrame([tuple(r.values()) for r in lines], few.lines.schema))
+    run_monthly_load(fresh, right)
+    expected = as_counter(plain_rows(fresh.read()))
+    assert expected != as_counter(plain_rows(store.read()))
+
+    assert recover_rejected(store, few) == months
+    assert as_counter(plain_rows(store.read())) == expected
+    left = set(reasons(fresh))
+    assert reasons(store) == {row: (reason, row not in left) for row, (reason, _) in before.items()}
+    last = store.last_commit()
+    assert recover_rejected(store, few) == [] and store.last_commit() == last
+    reload_periods(store, few, [201909])
+    assert as_counter(plain_rows(store.read())) == expected
+    assert recover_rejected(fresh, right) == [] and as_counter(plain_rows(fresh.read())) == expected
