@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regista.llm import words as w
+from regista.session import fresh_dir
 
 #: Text indexed at once in a task; a longer text makes a shard of its own.
 SHARD_BYTES = 3 << 20
@@ -298,7 +299,9 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000) -> DataFram
     longer one (half of the time or more) are left out. Columns: lang, rank, phrase, a, l, r, n (all words
     of the language) and score. Empty tables give no rows.
     """
-    counts = phrase_counts(docs, least).where(F.col("n") >= F.when(F.col("phrase") == "", 0).otherwise(least)).checkpoint()
+    frequent = phrase_counts(docs, least).where(F.col("n") >= F.when(F.col("phrase") == "", 0).otherwise(least))
+    frequent.write.option("compression", "zstd").parquet(path := fresh_dir(docs.sparkSession, "phrases"))
+    counts = docs.sparkSession.read.schema(frequent.schema).parquet(path)
     words = F.split("phrase", " ", -1)
     phrases = counts.where(F.size(words) > 1).select("lang", "phrase", F.col("n").alias("a"), words.alias("words"))
 
