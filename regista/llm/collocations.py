@@ -67,7 +67,8 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Shard, list[str]
             found = w.runs(texts, _MEMBERS)
             breaks = np.cumsum(_BREAKS[texts.data], dtype=np.int64) if len(texts.data) else np.zeros(0, np.int64)
             lang = codes[texts.row + found.text]
-            hashes = w.mix(w.span_hashes(texts.data, found.starts, found.ends, lower=True) ^ seeds[lang])
+            # Mixed first: a word that is another language's name must not get that language's hash of ours.
+            hashes = w.mix(w.span_hashes(texts.data, found.starts, found.ends, lower=True) ^ w.mix(seeds[lang]))
             yield Shard(texts.data, found, breaks[found.starts] + found.text, lang, hashes), names
 
 

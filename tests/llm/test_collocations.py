@@ -9,7 +9,7 @@ from regista.llm import collocations as c
 def brute_force(rows, least, best):
     counts, totals = Counter(), Counter()
     for lang, text in rows:
-        lang = lang or "und"
+        lang = "und" if lang is None else lang
         text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         for piece in re.split("[.,;:!?\n\x0b\x0c\r]", text):
             words = re.findall("[^ \t]+", piece)
@@ -55,5 +55,11 @@ def test_equals_counting_every_phrase(spark, best):
     assert sorted(got) == brute_force(rows, 4, best)
 
 
+def test_words_that_name_another_language(spark):
+    rows = [("de", "en la mer en de")] * 5 + [("en", "de la mer de en")] * 4 + [("", "de en la")] * 4 + [(None, "de und")] * 4 + [("de", "und de")] * 6
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert sorted(tuple(r) for r in c.collocations(docs, 4).collect()) == brute_force(rows, 4, 2000)
+
+
 def test_no_documents(no_docs):
     assert c.collocations(no_docs).count() == 0
