@@ -74,19 +74,28 @@ def version_duration_quantiles(history: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def successions(history: DataFrame) -> DataFrame:
-    """Pairs of a version with its predecessor: the same company's row ending the day before it
-    starts. Columns ``cur`` and ``prev`` hold the two rows. An equi-join on key and date."""
-    cur = history.filter(F.col(START) != F.lit(FIRST_START)).select(
-        KEY, F.date_sub(F.col(START), 1).alias("__prev_end"), F.struct(*HISTORY_COLUMNS).alias("cur")
+def successions(history: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct pairs of a version with its predecessor: the same company's row ending the day before it
+    starts. ``cur`` and ``prev`` hold some columns of the two rows.
+
+    Each row is dealt to the day on which it ends and to the one before it starts, so that the history,
+    which can be costly to compute, is gone through once and not once for each side of a join.
+    """
+    row = F.struct(*columns)
+    none = F.when(F.lit(False), row)
+    follows = F.when(F.col(START) != F.lit(FIRST_START), F.date_sub(F.col(START), 1))
+    sides = F.array(
+        F.struct(follows.alias("day"), row.alias("cur"), none.alias("prev")),
+        F.struct(F.col(END).alias("day"), none.alias("cur"), row.alias("prev")),
     )
-    prev = history.select(KEY, F.col(END).alias("__prev_end"), F.struct(*HISTORY_COLUMNS).alias("prev"))
-    return cur.join(prev, [KEY, "__prev_end"]).drop("__prev_end")
+    met = history.select(KEY, F.explode(sides).alias("side")).select(KEY, "side.*").filter(F.col(KEY).isNotNull() & F.col("day").isNotNull())
+    by_day = met.groupBy(KEY, "day").agg(F.collect_set("cur").alias("cur"), F.collect_set("prev").alias("prev"))
+    return by_day.select(KEY, F.explode("cur").alias("cur"), "prev").select(KEY, "cur", F.explode("prev").alias("prev"))
 
 
 def province_moves(history: DataFrame) -> DataFrame:
     """Per period, companies whose fiscal province changed, by origin and destination code."""
-    pairs = successions(history).filter(
+    pairs = successions(history, ["cd_periodo_proceso", "cd_provincia_dom_fiscal"]).filter(
         ~F.col("cur.cd_provincia_dom_fiscal").eqNullSafe(F.col("prev.cd_provincia_dom_fiscal"))
     )
     return pairs.groupBy(
@@ -98,7 +107,7 @@ def province_moves(history: DataFrame) -> DataFrame:
 
 def name_changes(history: DataFrame) -> DataFrame:
     """Every change of legal name: company, day of the change, old and new name."""
-    pairs = successions(history).filter(~F.col("cur.nb_razon_social").eqNullSafe(F.col("prev.nb_razon_social")))
+    pairs = successions(history, [START, "nb_razon_social"]).filter(~F.col("cur.nb_razon_social").eqNullSafe(F.col("prev.nb_razon_social")))
     return pairs.select(
         KEY,
         F.col(f"cur.{START}").alias("changed_on"),

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from regista import jobs
-from regista.layout import LANDED_DDL
+from regista.layout import FIRST_START, HISTORY_DDL, LANDED_DDL, OPEN_END
+from regista.operators import reports
 
 
 @pytest.fixture
@@ -36,3 +37,31 @@ def test_header_lines_are_found_without_shuffling_lines(spark, large_tables, lan
     joins = [line for line in plan(found).splitlines() if "LeftAnti" in line or "first_line" in line and "Join" in line and "Inner" in line]
     assert joins and all("BroadcastHashJoin" in line for line in joins)
     assert found.count() == {"snapshot_scan": 4, "header_detect": 2}[query]
+
+
+def version(key, name, province, start, end, period):
+    return (key, name, 1, dt.date(2000, 1, 1), None, province, *[None] * 15, start, end, 1, period)
+
+
+@pytest.mark.parametrize(
+    ("report", "expected"),
+    [
+        (reports.name_changes, [(1, dt.date(2020, 3, 1), "b", "c"), (1, dt.date(2020, 3, 1), "a", "c")]),
+        (reports.province_moves, [(202002, 5, None, 1), (202003, None, 6, 2)]),
+    ],
+)
+def test_versions_meet_their_predecessors_in_one_pass(spark, report, expected):
+    feb, mar = dt.date(2020, 2, 1), dt.date(2020, 3, 1)
+    day = dt.timedelta(days=1)
+    rows = [
+        version(1, "a", 5, FIRST_START, feb - day, 201901),
+        version(1, "a", None, feb, mar - day, 202002),
+        version(1, "b", None, FIRST_START, mar - day, 201901),
+        version(1, "c", 6, mar, OPEN_END, 202003),
+        version(2, "x", None, FIRST_START, mar - day, 201901),
+        version(2, "x", 6, mar, OPEN_END, 202003),
+        version(3, "y", 6, feb, OPEN_END, 202002),
+    ]
+    found = report(spark.createDataFrame(rows * 2, HISTORY_DDL))
+    assert plan(found).count("Scan ExistingRDD") == 1
+    assert sorted(found.collect(), key=str) == sorted(expected, key=str)
