@@ -41,6 +41,8 @@ TABLE_BITS = 23
 PART = 1 << 16
 #: Up to this many candidates are broadcast to the texts (some 40 MB); more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: The table that tells which marks several sets can share has 2 ** FILTER_BITS bits (16 MB).
+FILTER_BITS = 27
 
 
 def _bands(percent: int, up_to: int) -> np.ndarray:
@@ -264,15 +266,50 @@ def _classes(sets: DataFrame) -> DataFrame:
     return sets.where("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("smallest"))
 
 
+def _bit(marks: np.ndarray) -> np.ndarray:
+    return marks.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+
+
+def _possible(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """``k1`` and ``mark`` for the marks of ``sets`` that can be in ``shared``: all that are, and few others.
+
+    They are told by a table of bits, whose size is fixed and which is put together in parts.
+    """
+    size = 1 << (FILTER_BITS - 8)
+
+    def pack(marks: pa.Table) -> pa.Table:
+        bits = np.zeros(size, bool)
+        bits[_bit(marks["mark"].to_numpy()) & np.uint64(size - 1)] = True
+        return pa.table({"part": marks["part"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    parts = shared.select("mark", F.shiftrightunsigned("mark", 56).cast("int").alias("part"))
+    table = np.zeros((256, size // 8), np.uint8)
+    for row in parts.groupBy("part").applyInArrow(pack, "part int, bits binary").collect():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    known = sets.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    def keep(batches):
+        for batch in batches:
+            lists = batch.column(1)
+            marks, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+            bit = _bit(marks)
+            found = np.flatnonzero(known.value[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner[found])), pa.array(marks[found])], names=["k1", "mark"])
+
+    return sets.select("k1", "marks").mapInArrow(keep, "k1 long, mark long")
+
+
 def _neighbours(sets: DataFrame) -> DataFrame:
     """Each set ``k1`` with the smallest ``other`` set of each of its marks.
 
     Very many sets can have the same mark. The smallest is found by an aggregation, which combines
-    rows before they are shuffled, and joined back, which Spark can split among tasks.
+    rows before they are shuffled, and joined back, which Spark can split among tasks. Most marks
+    belong to one set only and are left out before the join, so that they are shuffled once.
     """
     rows = sets.select("k1", F.explode("marks").alias("mark"))
     shared = rows.groupBy("mark").agg(F.min("k1").alias("other"), F.max("k1").alias("last")).where("other < last")
-    return rows.join(shared, "mark").where("other < k1").select("k1", "other").distinct()
+    shared = shared.select("mark", "other").checkpoint()
+    return _possible(sets, shared).join(shared, "mark").where("other < k1").select("k1", "other").distinct()
 
 
 def _slots(members: DataFrame, percent: int, tile: int) -> DataFrame:
@@ -355,7 +392,13 @@ def without_near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int =
 
     Texts without shingles stay. Of repeated rows one stays, also among rows without an id.
     """
-    first = linked_documents(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").select(*docs.columns)
-    nameless = docs.where("doc_id is null")
-    return known.dropDuplicates(["doc_id", "text"]).union(nameless.dropDuplicates(["text"]))
+    chosen = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    ids = linked_documents(docs, size, percent).groupBy("doc_id").agg(F.bool_or(chosen).alias("__first"), F.count("*").alias("__rows"))
+    # Most documents stay and have one row. Only the others are looked up, so that texts needn't be shuffled.
+    special = ids.where("doc_id is not null and (__rows > 1 or not __first)").select("doc_id", "__first").checkpoint()
+    if special.count() <= BROADCAST_ROWS:
+        special = F.broadcast(special)
+    known = docs.where("doc_id is not null").join(special, "doc_id", "left")
+    repeated = known.where("__first").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    nameless = docs.where("doc_id is null").dropDuplicates(["text"])
+    return known.where("__first is null").select(*docs.columns).union(repeated).union(nameless)

@@ -4,7 +4,7 @@ import itertools
 import random
 import re
 
-from regista.llm.ngram_join import _neighbours, _slots, document_links, linked_documents, without_near_duplicates
+from regista.llm.ngram_join import _neighbours, _possible, _slots, document_links, linked_documents, without_near_duplicates
 
 
 def shingles(text, size=3):
@@ -83,6 +83,20 @@ def test_a_mark_of_very_many_sets_is_never_sorted_in_one_task(spark):
     assert "Window" not in near._jdf.queryExecution().toString()
 
 
+def test_marks_of_one_set_are_left_out_before_the_join(spark):
+    sets = spark.range(2000).selectExpr("id as k1", "array(xxhash64(id, 1L), xxhash64(id div 2, 2L)) as marks")
+    shared = sets.selectExpr("marks[1] as mark").distinct()
+    rows = set(map(tuple, _possible(sets, shared).collect()))
+    assert rows >= {(r["k1"], r["marks"][1]) for r in sets.collect()}
+    assert len(rows) < 2100
+
+
+def test_repeated_rows_and_ids_with_several_texts(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "x y z"), (2, "A b c d"), (2, "A b c d"), (3, "other words here"), (None, "a b c d"), (None, "a b c d")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d"), (1, "x y z"), (3, "other words here"), (None, "a b c d")]
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = sorted(map(tuple, linked_documents(odd_docs).collect()), key=str)
     assert found == sorted(
