@@ -6,7 +6,7 @@ import pytest
 
 from regista import jobs
 from regista.layout import FIRST_START, HISTORY_DDL, LANDED_DDL, OPEN_END
-from regista.operators import reports
+from regista.operators import reports, versions
 
 
 @pytest.fixture
@@ -65,3 +65,23 @@ def test_versions_meet_their_predecessors_in_one_pass(spark, report, expected):
     found = report(spark.createDataFrame(rows * 2, HISTORY_DDL))
     assert plan(found).count("Scan ExistingRDD") == 1
     assert sorted(found.collect(), key=str) == sorted(expected, key=str)
+
+
+def test_changed_records_meet_what_they_replace_in_one_pass(spark):
+    day = dt.date(2020, 1, 1)
+    stored = [
+        version(1, "a", 5, FIRST_START, OPEN_END, 201901),
+        version(1, "b", 5, FIRST_START, OPEN_END, 201901),
+        version(1, "b", 5, FIRST_START, OPEN_END, 201901),
+        version(1, "z", 9, FIRST_START, day, 201901),
+        version(2, "x", None, FIRST_START, OPEN_END, 201901),
+    ]
+    history = spark.createDataFrame(spark.sparkContext.parallelize(stored, 1), HISTORY_DDL)
+    records = [(202002, "b", 5, 1), (202003, "b", 6, 1), (202002, "x", None, 2), (202003, "y", 7, 2), (202002, "n", 1, 3), (202003, "m", 1, 3)]
+    rows = [(p, *version(key, name, province, day, day, p)[:21]) for p, name, province, key in records]
+    ddl = "period INT, " + HISTORY_DDL.split(", fh_inicio_registro")[0]
+    incoming = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), ddl)
+    pairs = versions.replaced_pairs(versions.classify_periods(incoming, history), history)
+    assert plan(pairs).count("Scan ExistingRDD") == 3  # the records, and the history for each of two steps
+    found = {(r["period"], r["nu_cuit"], r["o"]["nb_razon_social"], r["n"]["nb_razon_social"]) for r in pairs.collect()}
+    assert found == {(202002, 1, "a", "b"), (202002, 1, "b", "b"), (202003, 1, "b", "b"), (202003, 2, "x", "y"), (202003, 3, "n", "m")}
