@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField
 
 from regista.llm import words as w
-from regista.llm.batches import add_columns, restored, set_aside
+from regista.llm.batches import PART_ROWS, add_columns, restored, set_aside
 
 WINDOW = 13
 #: Benchmark texts broadcast at once; a larger benchmark takes more passes over the documents.
@@ -117,10 +117,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, ke
 
         if block == 0:
             last = blocks == 1
-            out = add_columns(out, compute, fields, columns if last else list(dict.fromkeys([*columns, "text"])))
+            out = add_columns(out, compute, fields, columns if last else list(dict.fromkeys([*columns, "text"])), rows=PART_ROWS)
             continue
         earlier = {"hit_words": "__hit_words", "items": "__items"}
-        out = add_columns(out.withColumnsRenamed(earlier).checkpoint(), compute, fields)
+        out = add_columns(out.withColumnsRenamed(earlier).checkpoint(), compute, fields, rows=PART_ROWS)
         both = {new: F.array_sort(F.array_union(new, old)) for new, old in earlier.items()}
         out = out.withColumns(both).drop(*earlier.values())
     return out.select(*[c for c in out.columns if c in columns or c in ("n_words", "hit_words", "items")])

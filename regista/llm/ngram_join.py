@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
 from regista.llm import words as w
-from regista.llm.batches import add_columns
+from regista.llm.batches import PART_ROWS, add_columns
 from regista.llm.components import connected_components
 
 SHINGLE = 3
@@ -258,7 +258,7 @@ def _sets_of(docs: DataFrame, size: int) -> DataFrame:
         return [pa.array(out, pa.list_(pa.int64())), pa.array(sums, pa.int64())]
 
     fields = [StructField("shingles", ArrayType(LongType())), StructField("own", LongType())]
-    return add_columns(docs, compute, fields, ["k1", "root", "slot", "meets"]).where("own = k1").drop("own")
+    return add_columns(docs, compute, fields, ["k1", "root", "slot", "meets"], rows=PART_ROWS).where("own = k1").drop("own")
 
 
 def _classes(sets: DataFrame) -> DataFrame:

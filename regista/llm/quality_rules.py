@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from regista.llm import words as w
-from regista.llm.batches import add_columns, labelled_texts, restored, set_aside
+from regista.llm.batches import PART_ROWS, add_columns, labelled_texts, restored, set_aside
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -97,7 +97,7 @@ def text_statistics(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
         table = np.concatenate(parts) if parts else np.zeros((0, len(STATS)), np.int64)
         return [pa.array(table[:, k], pa.int64()) for k in range(len(STATS))]
 
-    return add_columns(docs, compute, [StructField(s, LongType()) for s in STATS], keep)
+    return add_columns(docs, compute, [StructField(s, LongType()) for s in STATS], keep, rows=PART_ROWS)
 
 
 def ratio(name: str) -> Column:

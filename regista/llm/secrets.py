@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from regista.llm.batches import add_columns
+from regista.llm.batches import PART_ROWS, add_columns
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _NAMES = re.compile(r"password|passwd|secret|token|api_?key", re.I | re.A)
@@ -147,4 +147,4 @@ def masked(text: str | None, mask: str = "[SECRET]") -> str | None:
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in ``text`` masked; texts without any stay as they are."""
     compute = lambda column: [pa.array([masked(t.as_py()) for t in column], pa.string())]
-    return add_columns(docs, compute, [StructField("text", StringType())]).select(*docs.columns)
+    return add_columns(docs, compute, [StructField("text", StringType())], rows=PART_ROWS).select(*docs.columns)

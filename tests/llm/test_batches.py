@@ -26,3 +26,10 @@ def test_text_that_is_left_out_or_no_string(spark):
     docs = spark.createDataFrame([(1, 12345), (2, None)], "doc_id long, text int")
     assert sorted(add_columns(docs, lengths, LENGTH, ["doc_id"]).collect()) == [(1, 5), (2, None)]
     assert sorted(add_columns(docs, lengths, LENGTH).collect()) == [(1, 12345, 5), (2, None, None)]
+
+
+def test_a_batch_is_worked_on_in_parts(spark):
+    docs = spark.range(7).selectExpr("id doc_id", "repeat('x', int(id)) text").coalesce(1)
+    sizes = [StructField("length", IntegerType()), StructField("part", IntegerType())]
+    found = add_columns(docs, lambda texts: [*lengths(texts), pa.array([len(texts)] * len(texts), pa.int32())], sizes, ["doc_id"], rows=3)
+    assert sorted(map(tuple, found.collect())) == [(i, i, 1 if i == 6 else 3) for i in range(7)]
