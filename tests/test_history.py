@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regista.layout import ATTRIBUTES, BUSINESS_COLUMNS, HISTORY_COLUMNS, HISTORY_DDL, OPEN_END
 from regista.operators import reports, versions
+from regista.plans import rebuild
 from regista.plans.load import run_id_column
 from regista.plans.rebuild import compare_histories, stepwise_history
 
@@ -76,6 +77,19 @@ def test_one_pass_equals_period_by_period(spark):
     assert row["n_single"] == row["n_stepwise"]
 
 
+def test_closed_versions_are_not_stored_again_by_later_periods(spark, monkeypatch):
+    history, incoming = small_inputs(spark)
+    closed = []
+
+    def counted(incoming, history, period, run_id):
+        closed.append(history.filter(~versions.is_open()).count())
+        return versions.append_versions(incoming, history, period, run_id)
+
+    monkeypatch.setattr(rebuild, "append_versions", counted)
+    stepwise_history(incoming, history, [201909, 201910, 201911], {201909: 1, 201910: 2, 201911: 3})
+    assert closed == [0, 0, 0]
+
+
 def test_expected_versions(spark):
     history, incoming = small_inputs(spark)
     periods = [201909, 201910, 201911, 202001]
